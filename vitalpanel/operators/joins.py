@@ -1,0 +1,27 @@
+"""Join helpers: size-checked broadcast and suffixing of clashing columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every executor. Beyond it the join
+# is left to the planner (sort-merge, with adaptive skew splitting).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the size.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def suffix_clashes(left: DataFrame, right: DataFrame, keys, suffix: str) -> DataFrame:
+    """Rename right-hand columns that clash with left-hand ones (other than join keys)."""
+    keys = set(keys)
+    renames = {c: c + suffix for c in right.columns if c in left.columns and c not in keys}
+    return right.withColumnsRenamed(renames) if renames else right
