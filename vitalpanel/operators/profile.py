@@ -159,7 +159,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
+        a, b = F.col(f"`{cols[i]}`").cast("double"), F.col(f"`{cols[j]}`").cast("double")
         aggs += [
             F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"),
             F.regr_sxy(a, b).alias(f"sxy_{i}_{j}"),

@@ -2,7 +2,13 @@
 
 Both jobs pick one state's facilities (latest delivery per facility and month), attach
 their city, and join the fact table within the same period. Every join is inner and a
-null key never matches. Each job writes one partition per period and replaces only
+null key never matches.
+
+Join strategies are left to Spark's size checks: dimension tables under
+``spark.sql.autoBroadcastJoinThreshold`` are broadcast, and adaptive execution turns a
+sort-merge join into a broadcast one when the measured shuffle output is small. Past
+that, the join stays sort-merge and adaptive skew handling splits the partitions of
+the facility that holds a large share of all assignments. Each job writes one partition per period and replaces only
 the periods it processed.
 """
 
@@ -18,7 +24,6 @@ from vitalpanel import schemas
 from vitalpanel.functions.numbers import to_number
 from vitalpanel.functions.text import join_with_token
 from vitalpanel.operators.dedup import first_by_order, flag_rank
-from vitalpanel.operators.joins import broadcast_if_small
 from vitalpanel.sources.raw import require_columns
 
 PERIOD = "COMPETENCIA"
@@ -65,7 +70,6 @@ def state_facilities(estabelecimento: DataFrame, municipio: DataFrame, state: in
         .select("CO_MUNICIPIO", "NO_MUNICIPIO", "CO_SIGLA_ESTADO", F.col(PERIOD).alias("__period"))
         .distinct()
     )
-    cities = broadcast_if_small(cities)
     return facilities.join(
         cities,
         (facilities.CO_MUNICIPIO_GESTOR == cities.CO_MUNICIPIO) & (facilities[PERIOD] == cities["__period"]),
@@ -73,59 +77,57 @@ def state_facilities(estabelecimento: DataFrame, municipio: DataFrame, state: in
     ).drop("__period")
 
 
-def curate_assignments(carga_horaria: DataFrame, estabelecimento: DataFrame, municipio: DataFrame,
-                       atividade_profissional: DataFrame, profissional: DataFrame,
-                       state: int = DEFAULT_STATE, periods: Sequence[str] | None = None,
-                       ingestion_date: dt.date | None = None) -> DataFrame:
-    """One row per (facility, professional, occupation, period) of one state's assignments.
-
-    The assignment with the earliest load time wins its key, then flag S, N, null.
-    A repeated professional takes the smallest non-null name.
-    """
-    require_columns(carga_horaria, ["CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "TP_SUS_NAO_SUS",
-                                    PERIOD, "DT_CARGA"], "carga_horaria")
+def assignment_dimensions(estabelecimento: DataFrame, municipio: DataFrame, atividade_profissional: DataFrame,
+                          profissional: DataFrame, state: int = DEFAULT_STATE,
+                          periods: Sequence[str] | None = None) -> dict:
+    """The state's facilities, the occupations and the professionals (smallest non-null name)."""
     require_columns(atividade_profissional, ["CO_CBO", "DS_ATIVIDADE_PROFISSIONAL"], "atividade_profissional")
     require_columns(profissional, ["CO_PROFISSIONAL_SUS", "NO_PROFISSIONAL", PERIOD], "profissional")
-
     facilities = state_facilities(estabelecimento, municipio, state, periods)
-    facilities = broadcast_if_small(facilities).withColumnRenamed("CO_UNIDADE", "__unit").withColumnRenamed(
-        PERIOD, "__fperiod")
-
-    facts = in_periods(carga_horaria, periods).where(
-        F.col("CO_UNIDADE").isNotNull() & F.col("CO_PROFISSIONAL_SUS").isNotNull()
-        & F.col("CO_CBO").isNotNull() & F.col(PERIOD).isNotNull()
-    ).select("CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "TP_SUS_NAO_SUS", PERIOD, "DT_CARGA")
-
-    # The selective state join goes first, so only the state's rows reach the dedup.
-    in_state = facts.join(
-        facilities.select("__unit", "__fperiod"),
-        (facts.CO_UNIDADE == F.col("__unit")) & (facts[PERIOD] == F.col("__fperiod")),
-        "left_semi",
-    )
-    occupations = broadcast_if_small(
+    facilities = facilities.withColumnRenamed("CO_UNIDADE", "__unit").withColumnRenamed(PERIOD, "__fperiod")
+    occupations = (
         atividade_profissional.where(F.col("CO_CBO").isNotNull())
         .select("CO_CBO", "DS_ATIVIDADE_PROFISSIONAL").distinct()
     )
-    in_state = in_state.join(occupations.select("CO_CBO"), "CO_CBO", "left_semi")
-
-    # Hash on (professional, period): it spreads the large hospital's rows, satisfies the
-    # dedup's grouping (a subset of its key) and the professional join below, so this one
-    # exchange serves both.
-    deduped = first_by_order(
-        in_state.repartition("CO_PROFISSIONAL_SUS", PERIOD),
-        keys=["CO_PROFISSIONAL_SUS", PERIOD, "CO_UNIDADE", "CO_CBO"],
-        order=[F.col("DT_CARGA"), flag_rank("TP_SUS_NAO_SUS", PUBLIC_FLAG_ORDER)],
-        keep=["TP_SUS_NAO_SUS"],
-    )
     people = (
         in_periods(profissional, periods)
         .where(F.col("CO_PROFISSIONAL_SUS").isNotNull() & F.col(PERIOD).isNotNull())
         .groupBy("CO_PROFISSIONAL_SUS", PERIOD)
         .agg(F.min("NO_PROFISSIONAL").alias("NO_PROFISSIONAL"))
     )
+    return {"facilities": facilities, "occupations": occupations, "people": people}
+
+
+def assignment_facts(carga_horaria: DataFrame, dims: dict, periods: Sequence[str] | None = None) -> DataFrame:
+    """Raw assignments with complete keys, of the state's facilities and known occupations."""
+    require_columns(carga_horaria, ["CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "TP_SUS_NAO_SUS",
+                                    PERIOD, "DT_CARGA"], "carga_horaria")
+    facts = in_periods(carga_horaria, periods).where(
+        F.col("CO_UNIDADE").isNotNull() & F.col("CO_PROFISSIONAL_SUS").isNotNull()
+        & F.col("CO_CBO").isNotNull() & F.col(PERIOD).isNotNull()
+    ).select("CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "TP_SUS_NAO_SUS", PERIOD, "DT_CARGA")
+    # The selective state join goes first, so only the state's rows reach the dedup.
+    facilities = dims["facilities"].select("__unit", "__fperiod")
+    in_state = facts.join(
+        facilities, (facts.CO_UNIDADE == facilities["__unit"]) & (facts[PERIOD] == facilities["__fperiod"]),
+        "left_semi")
+    return in_state.join(dims["occupations"].select("CO_CBO"), "CO_CBO", "left_semi")
+
+
+ASSIGNMENT_KEY = ["CO_PROFISSIONAL_SUS", PERIOD, "CO_UNIDADE", "CO_CBO"]
+
+
+def winner_order():
+    """Earliest load time first, then flag S, N, null."""
+    return [F.col("DT_CARGA"), flag_rank("TP_SUS_NAO_SUS", PUBLIC_FLAG_ORDER)]
+
+
+def attach_dimensions(winners: DataFrame, dims: dict, ingestion_date: dt.date | None = None) -> DataFrame:
+    """Curated rows from one winning assignment per key: names, occupation and address."""
+    facilities = dims["facilities"]
     rows = (
-        deduped.join(people, ["CO_PROFISSIONAL_SUS", PERIOD], "inner")
-        .join(occupations, "CO_CBO", "inner")
+        winners.join(dims["people"], ["CO_PROFISSIONAL_SUS", PERIOD], "inner")
+        .join(dims["occupations"], "CO_CBO", "inner")
         .join(facilities, (F.col("CO_UNIDADE") == F.col("__unit")) & (F.col(PERIOD) == F.col("__fperiod")), "inner")
     )
     return rows.select(
@@ -139,6 +141,26 @@ def curate_assignments(carga_horaria: DataFrame, estabelecimento: DataFrame, mun
     )
 
 
+def curate_assignments(carga_horaria: DataFrame, estabelecimento: DataFrame, municipio: DataFrame,
+                       atividade_profissional: DataFrame, profissional: DataFrame,
+                       state: int = DEFAULT_STATE, periods: Sequence[str] | None = None,
+                       ingestion_date: dt.date | None = None) -> DataFrame:
+    """One row per (facility, professional, occupation, period) of one state's assignments.
+
+    The assignment with the earliest load time wins its key, then flag S, N, null.
+    A repeated professional takes the smallest non-null name.
+    """
+    dims = assignment_dimensions(estabelecimento, municipio, atividade_profissional, profissional, state, periods)
+    facts = assignment_facts(carga_horaria, dims, periods)
+    # Hash on (professional, period): it spreads the large hospital's rows, satisfies the
+    # dedup's grouping (a subset of its key) and the professional join, so this one
+    # exchange serves both.
+    winners = first_by_order(
+        facts.repartition("CO_PROFISSIONAL_SUS", PERIOD), keys=ASSIGNMENT_KEY, order=winner_order(),
+        keep=["TP_SUS_NAO_SUS"])
+    return attach_dimensions(winners, dims, ingestion_date)
+
+
 def curate_services(estab_servico: DataFrame, classificacao_servico: DataFrame, estabelecimento: DataFrame,
                     municipio: DataFrame, state: int = DEFAULT_STATE, periods: Sequence[str] | None = None,
                     ingestion_date: dt.date | None = None) -> DataFrame:
@@ -150,15 +172,10 @@ def curate_services(estab_servico: DataFrame, classificacao_servico: DataFrame,
     require_columns(estab_servico, ["CO_UNIDADE", "CO_SERVICO", "CO_CLASSIFICACAO", PERIOD], "estab_servico")
     require_columns(classificacao_servico, ["CO_SERVICO_ESPECIALIZADO", "CO_CLASSIFICACAO_SERVICO",
                                             "DS_CLASSIFICACAO_SERVICO"], "classificacao_servico")
-    classes = broadcast_if_small(
-        classificacao_servico.select("CO_SERVICO_ESPECIALIZADO", "CO_CLASSIFICACAO_SERVICO",
-                                     "DS_CLASSIFICACAO_SERVICO").distinct()
-    )
-    facilities = broadcast_if_small(
-        state_facilities(estabelecimento, municipio, state, periods)
-        .select(F.col("CO_UNIDADE").alias("__unit"), F.col(PERIOD).alias("__fperiod"),
-                "NO_MUNICIPIO", "CO_MUNICIPIO")
-    )
+    classes = classificacao_servico.select("CO_SERVICO_ESPECIALIZADO", "CO_CLASSIFICACAO_SERVICO",
+                                           "DS_CLASSIFICACAO_SERVICO").distinct()
+    facilities = state_facilities(estabelecimento, municipio, state, periods).select(
+        F.col("CO_UNIDADE").alias("__unit"), F.col(PERIOD).alias("__fperiod"), "NO_MUNICIPIO", "CO_MUNICIPIO")
     services = in_periods(estab_servico, periods).select("CO_UNIDADE", "CO_SERVICO", "CO_CLASSIFICACAO", PERIOD)
     rows = services.join(
         classes,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalpanel.functions.numbers import rate_per_thousand, to_whole
-from vitalpanel.operators.joins import broadcast_if_small
 from vitalpanel.sources.raw import require_columns
 
 GROUP = ["CO_MUNICIPIO_SEM_DIGITO", "NO_MUNICIPIO", "DS_ATIVIDADE_PROFISSIONAL", "TP_SUS_NAO_SUS", "YYYY", "MM"]
@@ -52,7 +51,6 @@ def density_panel(assignments: DataFrame, population: DataFrame, ingestion_date:
         F.col("CO_MUNICIPIO_SEM_DIGITO").alias("__code"), F.col("YYYY").alias("__y"),
         F.col("MM").cast("int").alias("__m"), *POPULATION_COLUMNS,
     )
-    pop = broadcast_if_small(pop)
     joined = counts.join(
         pop,
         (counts.CO_MUNICIPIO_SEM_DIGITO == pop["__code"]) & (counts.YYYY == pop["__y"])

@@ -2,12 +2,14 @@
 
 Each function takes a session and the folder of raw tables, builds the density panel
 from them, and returns the report as a DataFrame. The panel is materialised once per
-call with a reliable checkpoint (in the session's checkpoint folder), which cuts the
-long curation lineage before the multi-pass analytics and survives executor loss.
+call as a staging table in the session's checkpoint folder, which cuts the long
+curation lineage before the multi-pass analytics and survives executor loss.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,16 @@ from vitalpanel.sources.raw import RawTables
 
 
 def panel_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density panel of a delivery folder, computed from its raw tables and checkpointed."""
-    checkpoint_dir(spark)
-    return gold.panel_plan(RawTables(spark, data_dir)).checkpoint(eager=True)
+    """The density panel of a delivery folder, computed from its raw tables once and read
+    back from a staging table in the checkpoint folder."""
+    return stage(gold.panel_plan(RawTables(spark, data_dir)), "panel")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back."""
+    path = f"{checkpoint_dir(df.sparkSession)}/vitalpanel-stage/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "train_density_model") -> str:
