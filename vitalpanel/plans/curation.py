@@ -194,3 +194,68 @@ def curate_services(estab_servico: DataFrame, classificacao_servico: DataFrame,
 
 ASSIGNMENTS_SCHEMA = schemas.ASSIGNMENTS
 SERVICES_SCHEMA = schemas.SERVICES
+
+
+# Reference SQL (DuckDB) over the raw tables for state 35, written independently of the
+# Spark plan and used to test it.
+DECIMAL_TEXT = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+CURATION_CTES = rf"""
+fac_latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY CO_UNIDADE, COMPETENCIA ORDER BY DT_CARGA DESC,
+               CO_ESTADO_GESTOR DESC NULLS LAST, CO_MUNICIPIO_GESTOR DESC NULLS LAST, NO_FANTASIA DESC NULLS LAST,
+               NO_BAIRRO DESC NULLS LAST, CO_CEP DESC NULLS LAST) AS rn
+        FROM estabelecimento WHERE CO_UNIDADE IS NOT NULL AND COMPETENCIA IS NOT NULL) WHERE rn = 1
+),
+fac_state AS (
+    SELECT f.CO_UNIDADE, f.COMPETENCIA, f.NO_FANTASIA, f.NO_BAIRRO, f.CO_CEP,
+           c.CO_MUNICIPIO, c.NO_MUNICIPIO, c.CO_SIGLA_ESTADO
+    FROM fac_latest f
+    JOIN (SELECT DISTINCT CO_MUNICIPIO, NO_MUNICIPIO, CO_SIGLA_ESTADO, COMPETENCIA FROM municipio) c
+      ON f.CO_MUNICIPIO_GESTOR = c.CO_MUNICIPIO AND f.COMPETENCIA = c.COMPETENCIA
+    WHERE regexp_full_match(trim(f.CO_ESTADO_GESTOR), '{DECIMAL_TEXT}')
+      AND TRY_CAST(trim(f.CO_ESTADO_GESTOR) AS DOUBLE) = 35
+),
+occupations AS (
+    SELECT DISTINCT CO_CBO, DS_ATIVIDADE_PROFISSIONAL FROM atividade_profissional WHERE CO_CBO IS NOT NULL
+),
+people AS (
+    SELECT CO_PROFISSIONAL_SUS, COMPETENCIA, min(NO_PROFISSIONAL) AS NO_PROFISSIONAL FROM profissional
+    WHERE CO_PROFISSIONAL_SUS IS NOT NULL AND COMPETENCIA IS NOT NULL GROUP BY ALL
+),
+winners AS (
+    SELECT * FROM (
+        SELECT CO_UNIDADE, CO_PROFISSIONAL_SUS, CO_CBO, TP_SUS_NAO_SUS, COMPETENCIA,
+               row_number() OVER (PARTITION BY CO_UNIDADE, CO_PROFISSIONAL_SUS, CO_CBO, COMPETENCIA
+                                  ORDER BY DT_CARGA, CASE WHEN TP_SUS_NAO_SUS IS NULL THEN 3
+                                                          WHEN TP_SUS_NAO_SUS = 'S' THEN 0
+                                                          WHEN TP_SUS_NAO_SUS = 'N' THEN 1 ELSE 2 END) AS rn
+        FROM carga_horaria
+        WHERE CO_UNIDADE IS NOT NULL AND CO_PROFISSIONAL_SUS IS NOT NULL AND CO_CBO IS NOT NULL
+          AND COMPETENCIA IS NOT NULL) WHERE rn = 1
+),
+curated AS (
+    SELECT w.CO_UNIDADE, w.CO_PROFISSIONAL_SUS, p.NO_PROFISSIONAL, w.CO_CBO, w.TP_SUS_NAO_SUS,
+           o.DS_ATIVIDADE_PROFISSIONAL, f.NO_FANTASIA, f.NO_BAIRRO, f.NO_MUNICIPIO, f.CO_MUNICIPIO,
+           f.CO_SIGLA_ESTADO, f.CO_CEP,
+           concat_ws(',', coalesce(f.CO_CEP, 'nan'), coalesce(f.NO_MUNICIPIO, 'nan'),
+                     coalesce(f.CO_SIGLA_ESTADO, 'nan'), 'Brasil') AS ds_localidade,
+           concat_ws('_', w.CO_UNIDADE, w.CO_PROFISSIONAL_SUS, w.CO_CBO) AS SK_REGISTRO,
+           current_date AS DATA_INGESTAO, w.COMPETENCIA AS YYYYMM
+    FROM winners w
+    JOIN people p ON p.CO_PROFISSIONAL_SUS = w.CO_PROFISSIONAL_SUS AND p.COMPETENCIA = w.COMPETENCIA
+    JOIN occupations o ON o.CO_CBO = w.CO_CBO
+    JOIN fac_state f ON f.CO_UNIDADE = w.CO_UNIDADE AND f.COMPETENCIA = w.COMPETENCIA
+)"""
+
+CURATED_ASSIGNMENTS_SQL = f"WITH {CURATION_CTES}\nSELECT * FROM curated"
+
+CURATED_SERVICES_SQL = f"""WITH {CURATION_CTES}
+SELECT DISTINCT s.CO_UNIDADE, f.NO_MUNICIPIO, f.CO_MUNICIPIO, s.CO_SERVICO, s.CO_CLASSIFICACAO,
+       c.DS_CLASSIFICACAO_SERVICO, concat_ws('_', s.CO_UNIDADE, s.CO_SERVICO, s.CO_CLASSIFICACAO) AS SK_REGISTRO,
+       current_date AS DATA_INGESTAO, s.COMPETENCIA AS YYYYMM
+FROM estab_servico s
+JOIN (SELECT DISTINCT * FROM classificacao_servico) c
+  ON s.CO_SERVICO = c.CO_SERVICO_ESPECIALIZADO AND s.CO_CLASSIFICACAO = c.CO_CLASSIFICACAO_SERVICO
+JOIN fac_state f ON f.CO_UNIDADE = s.CO_UNIDADE AND f.COMPETENCIA = s.COMPETENCIA"""

@@ -67,3 +67,37 @@ def density_panel(assignments: DataFrame, population: DataFrame, ingestion_date:
 def approx_distinct(relative_error: float = 0.02):
     """A HyperLogLog++ distinct counter with the given relative standard deviation."""
     return lambda c: F.approx_count_distinct(c, rsd=relative_error)
+
+
+# Reference SQL (DuckDB): the panel from the curated and population CTEs.
+def _panel_ctes() -> str:
+    from vitalpanel.plans.curation import CURATION_CTES, DECIMAL_TEXT
+    from vitalpanel.plans.population import POPULATION_CTES
+
+    return f"""{CURATION_CTES},
+{POPULATION_CTES},
+panel_counts AS (
+    SELECT CASE WHEN regexp_full_match(trim(CO_MUNICIPIO), '{DECIMAL_TEXT}')
+                 AND TRY_CAST(trim(CO_MUNICIPIO) AS DOUBLE) = floor(TRY_CAST(trim(CO_MUNICIPIO) AS DOUBLE))
+                THEN CAST(TRY_CAST(trim(CO_MUNICIPIO) AS DOUBLE) AS BIGINT) END AS CO_MUNICIPIO_SEM_DIGITO,
+           NO_MUNICIPIO, DS_ATIVIDADE_PROFISSIONAL, TP_SUS_NAO_SUS,
+           TRY_CAST(substr(YYYYMM, 1, 4) AS INTEGER) AS YYYY, substr(YYYYMM, 5, 2) AS MM,
+           count(DISTINCT CO_PROFISSIONAL_SUS) AS TOTAL_PROFISSIONAIS
+    FROM curated WHERE TP_SUS_NAO_SUS = 'S' AND starts_with(DS_ATIVIDADE_PROFISSIONAL, 'MEDICO')
+    GROUP BY ALL
+),
+panel AS (
+    SELECT c.*, p.CO_UF, p.NO_UF, p.NO_REGIAO, p.NO_MUNICIPIO_IBGE, p.POPULACAO_MENSAL, p.POPULACAO,
+           p.GROWTH_ABS, p.GROWTH_PCT,
+           CAST(c.TOTAL_PROFISSIONAIS AS DOUBLE) / NULLIF(CAST(p.POPULACAO_MENSAL AS DOUBLE), 0) * 1000
+               AS PROFISSIONAIS_POR_1000,
+           current_date AS DATA_INGESTAO
+    FROM panel_counts c LEFT JOIN pop_monthly p
+      ON c.CO_MUNICIPIO_SEM_DIGITO = p.CO_MUNICIPIO_SEM_DIGITO AND c.YYYY = p.YYYY
+     AND TRY_CAST(c.MM AS INTEGER) = p.MM
+)"""
+
+
+PANEL_CTES = _panel_ctes()
+
+DENSITY_PANEL_SQL = f"WITH {PANEL_CTES}\nSELECT * FROM panel"

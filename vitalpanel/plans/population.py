@@ -96,3 +96,126 @@ def linear_monthly_population(populacao_anual: DataFrame, last_year: str = "cons
     return monthly_linear(yearly, [CITY], "POPULACAO", last_year=last_year).select(
         CITY, F.col("YYYY").cast("int"), F.col("MM").cast("int"), F.col("population").cast("double")
     )
+
+
+# Reference SQL (DuckDB) over the raw ``populacao_anual`` table: the same repairs and
+# resampling written independently as one statement, used to test the Spark plan.
+DECIMAL_TEXT = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+POPULATION_CTES = rf"""
+pop_src AS (SELECT * FROM populacao_anual WHERE CO_MUNICIPIO_COMPLETO IS NOT NULL),
+pop_long AS (
+    SELECT CO_MUNICIPIO_COMPLETO, CO_MUNICIPIO, NO_MUNICIPIO, CO_UF, NO_UF, NO_REGIAO,
+           CAST(substr(year_name, 5, 4) AS INTEGER) AS YYYY, CAST(raw_text AS VARCHAR) AS raw_text
+    FROM pop_src UNPIVOT INCLUDE NULLS (raw_text FOR year_name IN (COLUMNS('^POP_[0-9]{{4}}$')))
+),
+pop_text AS (
+    SELECT *, replace(replace(trim(raw_text), '.', ''), ',', '.') AS p1,
+           replace(replace(regexp_replace(trim(raw_text), '[^0-9.,\-]+', '', 'g'), '.', ''), ',', '.') AS p2
+    FROM pop_long
+),
+pop_parsed AS (
+    SELECT *, coalesce(CASE WHEN regexp_full_match(p1, '{DECIMAL_TEXT}') THEN TRY_CAST(p1 AS DOUBLE) END,
+                       CASE WHEN regexp_full_match(p2, '{DECIMAL_TEXT}') THEN TRY_CAST(p2 AS DOUBLE) END) AS parsed
+    FROM pop_text
+),
+pop_year AS (
+    SELECT CO_MUNICIPIO_COMPLETO, YYYY,
+           max(parsed) AS parsed,
+           first(raw_text ORDER BY parsed DESC NULLS LAST, raw_text DESC NULLS LAST) AS raw_text
+    FROM pop_parsed GROUP BY CO_MUNICIPIO_COMPLETO, YYYY
+),
+pop_attr AS (
+    SELECT CO_MUNICIPIO_COMPLETO, CO_MUNICIPIO, NO_MUNICIPIO, CO_UF, NO_UF, NO_REGIAO FROM (
+        SELECT *, row_number() OVER (PARTITION BY CO_MUNICIPIO_COMPLETO ORDER BY CO_MUNICIPIO NULLS FIRST,
+               NO_MUNICIPIO NULLS FIRST, CO_UF NULLS FIRST, NO_UF NULLS FIRST, NO_REGIAO NULLS FIRST) AS rn
+        FROM pop_long) WHERE rn = 1
+),
+pop_median AS (SELECT coalesce(median(parsed), 0) AS med FROM pop_year),
+pop_scaled AS (
+    SELECT y.*,
+           (m.med >= 1000 AND parsed < 100 AND abs(parsed - trunc(parsed)) > 1e-9) AS scale_fixed,
+           CAST(CASE WHEN m.med >= 1000 AND parsed < 100 AND abs(parsed - trunc(parsed)) > 1e-9
+                     THEN round_even(parsed * 1000, -1) ELSE round_even(parsed, 0) END AS BIGINT) AS v1
+    FROM pop_year y, pop_median m
+),
+pop_digits AS (SELECT *, length(CAST(abs(v1) AS VARCHAR)) AS d FROM pop_scaled),
+pop_mode AS (
+    SELECT CO_MUNICIPIO_COMPLETO, first(d ORDER BY n DESC, d ASC) AS target FROM (
+        SELECT CO_MUNICIPIO_COMPLETO, d, count(*) AS n FROM pop_digits WHERE d IS NOT NULL GROUP BY ALL)
+    GROUP BY CO_MUNICIPIO_COMPLETO
+),
+pop_fixed AS (
+    SELECT p.CO_MUNICIPIO_COMPLETO, p.YYYY, p.raw_text, p.parsed, coalesce(p.scale_fixed, false) AS scale_fixed,
+           coalesce(m.target - p.d IN (1, 2), false) AS digit_fixed,
+           CASE WHEN m.target - p.d IN (1, 2) THEN CAST(p.v1 * power(10, m.target - p.d) AS BIGINT) ELSE p.v1 END AS v2
+    FROM pop_digits p LEFT JOIN pop_mode m USING (CO_MUNICIPIO_COMPLETO)
+),
+pop_span AS (
+    SELECT CO_MUNICIPIO_COMPLETO, unnest(range(min(YYYY), max(YYYY) + 1)) AS YYYY
+    FROM pop_fixed GROUP BY CO_MUNICIPIO_COMPLETO
+),
+pop_full AS (
+    SELECT s.CO_MUNICIPIO_COMPLETO, CAST(s.YYYY AS INTEGER) AS YYYY, f.raw_text, f.parsed,
+           coalesce(f.scale_fixed, false) AS scale_fixed, coalesce(f.digit_fixed, false) AS digit_fixed, f.v2
+    FROM pop_span s LEFT JOIN pop_fixed f ON f.CO_MUNICIPIO_COMPLETO = s.CO_MUNICIPIO_COMPLETO AND f.YYYY = s.YYYY
+),
+pop_anchor AS (
+    SELECT *,
+        last_value(CASE WHEN v2 > 0 THEN YYYY END IGNORE NULLS) OVER w_before AS px,
+        last_value(CASE WHEN v2 > 0 THEN ln(v2) END IGNORE NULLS) OVER w_before AS py,
+        first_value(CASE WHEN v2 > 0 THEN YYYY END IGNORE NULLS) OVER w_after AS nx,
+        first_value(CASE WHEN v2 > 0 THEN ln(v2) END IGNORE NULLS) OVER w_after AS ny
+    FROM pop_full
+    WINDOW w_before AS (PARTITION BY CO_MUNICIPIO_COMPLETO ORDER BY YYYY ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           w_after AS (PARTITION BY CO_MUNICIPIO_COMPLETO ORDER BY YYYY ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+pop_yearly AS (
+    SELECT a.CO_MUNICIPIO_COMPLETO, t.CO_MUNICIPIO, t.NO_MUNICIPIO, t.CO_UF, t.NO_UF, t.NO_REGIAO, a.YYYY,
+           a.raw_text, a.parsed, a.scale_fixed, a.digit_fixed, a.v2 IS NULL AS IMPUTED,
+           CAST(CASE WHEN a.v2 IS NOT NULL THEN a.v2
+                     ELSE round_even(exp(CASE WHEN px IS NOT NULL AND nx IS NOT NULL AND nx <> px
+                                              THEN py + (ny - py) * (a.YYYY - px) / (nx - px)
+                                              WHEN px IS NOT NULL THEN py ELSE ny END), 0) END AS BIGINT) AS POPULACAO
+    FROM pop_anchor a LEFT JOIN pop_attr t USING (CO_MUNICIPIO_COMPLETO)
+),
+pop_months AS (
+    SELECT y.*, m.MM, make_date(y.YYYY, m.MM, 1) AS DATE
+    FROM pop_yearly y, (SELECT unnest(range(1, 13)) AS MM) m
+    WHERE y.POPULACAO IS NOT NULL
+),
+pop_month_anchor AS (
+    SELECT *,
+        last_value(CASE WHEN MM = 1 AND POPULACAO > 0 THEN DATE END IGNORE NULLS) OVER w_before AS pd,
+        last_value(CASE WHEN MM = 1 AND POPULACAO > 0 THEN ln(POPULACAO) END IGNORE NULLS) OVER w_before AS py,
+        first_value(CASE WHEN MM = 1 AND POPULACAO > 0 THEN DATE END IGNORE NULLS) OVER w_after AS nd,
+        first_value(CASE WHEN MM = 1 AND POPULACAO > 0 THEN ln(POPULACAO) END IGNORE NULLS) OVER w_after AS ny
+    FROM pop_months
+    WINDOW w_before AS (PARTITION BY CO_MUNICIPIO_COMPLETO ORDER BY DATE ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           w_after AS (PARTITION BY CO_MUNICIPIO_COMPLETO ORDER BY DATE ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+),
+pop_monthly_values AS (
+    SELECT *, CAST(round_even(exp(CASE WHEN pd IS NOT NULL AND nd IS NOT NULL
+                                       THEN py + (ny - py) / datediff('day', pd, nd) * datediff('day', pd, DATE)
+                                       WHEN pd IS NOT NULL THEN py ELSE ny END), 0) AS BIGINT) AS POPULACAO_MENSAL
+    FROM pop_month_anchor
+),
+pop_monthly AS (
+    SELECT DATE, POPULACAO_MENSAL, CAST(MM AS INTEGER) AS MM, YYYY, CO_MUNICIPIO, NO_MUNICIPIO,
+           CASE WHEN TRY_CAST(trim(CO_UF) AS DOUBLE) = floor(TRY_CAST(trim(CO_UF) AS DOUBLE))
+                THEN CAST(TRY_CAST(trim(CO_UF) AS DOUBLE) AS INTEGER) END AS CO_UF,
+           NO_UF, NO_REGIAO, CO_MUNICIPIO_COMPLETO,
+           upper(trim(strip_accents(NO_MUNICIPIO))) AS NO_MUNICIPIO_IBGE,
+           TRY_CAST(left(CO_MUNICIPIO_COMPLETO, length(CO_MUNICIPIO_COMPLETO) - 1) AS BIGINT) AS CO_MUNICIPIO_SEM_DIGITO,
+           IMPUTED, POPULACAO,
+           CAST(POPULACAO_MENSAL - lag(POPULACAO_MENSAL) OVER w AS BIGINT) AS GROWTH_ABS,
+           CAST(POPULACAO_MENSAL AS DOUBLE) / NULLIF(CAST(lag(POPULACAO_MENSAL) OVER w AS DOUBLE), 0) - 1 AS GROWTH_PCT
+    FROM pop_monthly_values
+    WINDOW w AS (PARTITION BY CO_MUNICIPIO_COMPLETO ORDER BY DATE)
+)"""
+
+MONTHLY_POPULATION_SQL = f"WITH {POPULATION_CTES}\nSELECT * FROM pop_monthly"
+
+POPULATION_REPAIRS_SQL = f"""WITH {POPULATION_CTES}
+SELECT CO_MUNICIPIO_COMPLETO, YYYY, raw_text, parsed, scale_fixed, digit_fixed, IMPUTED, POPULACAO
+FROM pop_yearly"""
