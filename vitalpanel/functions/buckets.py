@@ -57,4 +57,9 @@ def rate_bucket_index(c) -> Column:
 
 
 def label_of(index: Column, labels: list[str]) -> Column:
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), index)
+    """The label at a 1-based bucket index; null for a null index."""
+    expr = None
+    for i, label in enumerate(labels):
+        expr = (F.when(index == i + 1, F.lit(label)) if expr is None
+                else expr.when(index == i + 1, F.lit(label)))
+    return expr
