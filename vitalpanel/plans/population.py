@@ -41,13 +41,16 @@ def yearly_population(populacao_anual: DataFrame) -> DataFrame:
     """
     require_columns(populacao_anual, [CITY] + ATTRIBUTES, "populacao_anual")
     long = unpivot_years(populacao_anual.where(F.col(CITY).isNotNull()), [CITY] + ATTRIBUTES)
-    long = long.withColumn("parsed", parse_locale_number("raw_text"))
+    # One hash partitioning by city serves every per-city aggregate, join and window below.
+    long = long.repartition(CITY).withColumn("parsed", parse_locale_number("raw_text"))
 
     # A code delivered twice keeps its largest parsed value (and that value's text).
     per_year = long.groupBy(CITY, "YYYY").agg(
         F.max(F.struct(F.col("parsed"), F.col("raw_text"))).alias("__w")
     ).select(CITY, "YYYY", F.col("__w.parsed").alias("parsed"), F.col("__w.raw_text").alias("raw_text"))
     attributes = long.groupBy(CITY).agg(F.min(F.struct(*ATTRIBUTES)).alias("__a")).select(CITY, "__a.*")
+    # Accents are folded once per city, before the months multiply the rows.
+    attributes = attributes.withColumn("NO_MUNICIPIO_IBGE", normalize_name(F.col("NO_MUNICIPIO")))
 
     median = per_year.agg(F.median("parsed")).first()[0]
     scaled = repair_scale(per_year, "parsed", median, out="__scaled")
@@ -55,7 +58,7 @@ def yearly_population(populacao_anual: DataFrame) -> DataFrame:
     full = complete_years(fixed, [CITY])
     imputed = impute_geometric(full, [CITY], "__fixed", out="POPULACAO")
     return imputed.join(attributes, CITY, "left").select(
-        CITY, *ATTRIBUTES, "YYYY", "raw_text", "parsed",
+        CITY, *ATTRIBUTES, "NO_MUNICIPIO_IBGE", "YYYY", "raw_text", "parsed",
         F.coalesce("scale_fixed", F.lit(False)).alias("scale_fixed"),
         F.coalesce("digit_fixed", F.lit(False)).alias("digit_fixed"),
         "IMPUTED", "POPULACAO",
@@ -73,12 +76,12 @@ def monthly_population(yearly: DataFrame) -> DataFrame:
     """Monthly population per city from repaired yearly values, with growth."""
     monthly = monthly_geometric(
         yearly.withColumn("__pop", F.col("POPULACAO")),
-        key=[CITY], value="__pop", carry=ATTRIBUTES + ["IMPUTED", "POPULACAO"],
+        key=[CITY], value="__pop", carry=ATTRIBUTES + ["NO_MUNICIPIO_IBGE", "IMPUTED", "POPULACAO"],
     )
     return monthly.select(
         "DATE", "POPULACAO_MENSAL", F.col("MM").cast("int").alias("MM"), F.col("YYYY").cast("int").alias("YYYY"),
         "CO_MUNICIPIO", "NO_MUNICIPIO", to_whole("CO_UF", "int").alias("CO_UF"), "NO_UF", "NO_REGIAO", CITY,
-        normalize_name(F.col("NO_MUNICIPIO")).alias("NO_MUNICIPIO_IBGE"),
+        "NO_MUNICIPIO_IBGE",
         to_whole(F.expr(f"left({CITY}, length({CITY}) - 1)")).alias("CO_MUNICIPIO_SEM_DIGITO"),
         F.col("IMPUTED").cast("boolean").alias("IMPUTED"), F.col("POPULACAO").cast("bigint").alias("POPULACAO"),
         "GROWTH_ABS", "GROWTH_PCT",
