@@ -130,15 +130,10 @@ def attach_dimensions(winners: DataFrame, dims: dict, ingestion_date: dt.date |
         .join(dims["occupations"], "CO_CBO", "inner")
         .join(facilities, (F.col("CO_UNIDADE") == F.col("__unit")) & (F.col(PERIOD) == F.col("__fperiod")), "inner")
     )
-    return rows.select(
-        "CO_UNIDADE", "CO_PROFISSIONAL_SUS", "NO_PROFISSIONAL", "CO_CBO", "TP_SUS_NAO_SUS",
-        "DS_ATIVIDADE_PROFISSIONAL", "NO_FANTASIA", "NO_BAIRRO", "NO_MUNICIPIO", "CO_MUNICIPIO",
-        "CO_SIGLA_ESTADO", "CO_CEP",
-        join_with_token(["CO_CEP", "NO_MUNICIPIO", "CO_SIGLA_ESTADO", F.lit("Brasil")], sep=",").alias("ds_localidade"),
-        join_with_token(["CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO"]).alias("SK_REGISTRO"),
-        ingestion_literal(ingestion_date).alias("DATA_INGESTAO"),
-        F.col(PERIOD).alias("YYYYMM"),
-    )
+    return curated_columns(rows, ingestion_date)
+
+
+FACILITY_ATTRIBUTES = ["NO_FANTASIA", "NO_BAIRRO", "CO_CEP", "CO_MUNICIPIO", "NO_MUNICIPIO", "CO_SIGLA_ESTADO"]
 
 
 def curate_assignments(carga_horaria: DataFrame, estabelecimento: DataFrame, municipio: DataFrame,
@@ -149,16 +144,42 @@ def curate_assignments(carga_horaria: DataFrame, estabelecimento: DataFrame, mun
 
     The assignment with the earliest load time wins its key, then flag S, N, null.
     A repeated professional takes the smallest non-null name.
+
+    Plan: the selective state join comes first and brings the facility's attributes
+    along (they depend on the facility and period only, so they ride as payload of the
+    dedup); then one exchange on (professional, period) serves both the ordered dedup
+    (a subset of its key) and the professional join. The large table is shuffled at
+    most twice, once when the state's facilities are small enough to broadcast.
     """
+    require_columns(carga_horaria, ["CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "TP_SUS_NAO_SUS",
+                                    PERIOD, "DT_CARGA"], "carga_horaria")
     dims = assignment_dimensions(estabelecimento, municipio, atividade_profissional, profissional, state, periods)
-    facts = assignment_facts(carga_horaria, dims, periods)
-    # Hash on (professional, period): it spreads the large hospital's rows, satisfies the
-    # dedup's grouping (a subset of its key) and the professional join, so this one
-    # exchange serves both.
+    facts = in_periods(carga_horaria, periods).where(
+        F.col("CO_UNIDADE").isNotNull() & F.col("CO_PROFISSIONAL_SUS").isNotNull()
+        & F.col("CO_CBO").isNotNull() & F.col(PERIOD).isNotNull()
+    ).select("CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "TP_SUS_NAO_SUS", PERIOD, "DT_CARGA")
+    facilities = dims["facilities"].select("__unit", "__fperiod", *FACILITY_ATTRIBUTES)
+    located = facts.join(
+        facilities, (facts.CO_UNIDADE == facilities["__unit"]) & (facts[PERIOD] == facilities["__fperiod"]), "inner"
+    ).join(dims["occupations"].select("CO_CBO"), "CO_CBO", "left_semi")
     winners = first_by_order(
-        facts.repartition("CO_PROFISSIONAL_SUS", PERIOD), keys=ASSIGNMENT_KEY, order=winner_order(),
-        keep=["TP_SUS_NAO_SUS"])
-    return attach_dimensions(winners, dims, ingestion_date)
+        located.repartition("CO_PROFISSIONAL_SUS", PERIOD), keys=ASSIGNMENT_KEY, order=winner_order(),
+        keep=["TP_SUS_NAO_SUS", *FACILITY_ATTRIBUTES])
+    rows = winners.join(dims["people"], ["CO_PROFISSIONAL_SUS", PERIOD], "inner").join(
+        dims["occupations"], "CO_CBO", "inner")
+    return curated_columns(rows, ingestion_date)
+
+
+def curated_columns(rows: DataFrame, ingestion_date: dt.date | None) -> DataFrame:
+    return rows.select(
+        "CO_UNIDADE", "CO_PROFISSIONAL_SUS", "NO_PROFISSIONAL", "CO_CBO", "TP_SUS_NAO_SUS",
+        "DS_ATIVIDADE_PROFISSIONAL", "NO_FANTASIA", "NO_BAIRRO", "NO_MUNICIPIO", "CO_MUNICIPIO",
+        "CO_SIGLA_ESTADO", "CO_CEP",
+        join_with_token(["CO_CEP", "NO_MUNICIPIO", "CO_SIGLA_ESTADO", F.lit("Brasil")], sep=",").alias("ds_localidade"),
+        join_with_token(["CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO"]).alias("SK_REGISTRO"),
+        ingestion_literal(ingestion_date).alias("DATA_INGESTAO"),
+        F.col(PERIOD).alias("YYYYMM"),
+    )
 
 
 def curate_services(estab_servico: DataFrame, classificacao_servico: DataFrame, estabelecimento: DataFrame,
