@@ -42,17 +42,18 @@ def is_fractional(v: Column) -> Column:
     return F.abs(v - F.signum(v) * F.floor(F.abs(v))) > F.lit(_EPS)
 
 
-def repair_scale(df: DataFrame, value: str, median: float | None, out: str = "value_scaled",
+def repair_scale(df: DataFrame, value: str, median, out: str = "value_scaled",
                  flag: str = "scale_fixed", round_to_ten: bool = True) -> DataFrame:
     """Values published in thousands brought back to units.
 
     When the whole column's median is at least 1000, a non-integer value below 100 is
     multiplied by 1000 and rounded half-even to tens (or units); every other value is
-    rounded half-even to an integer.
+    rounded half-even to an integer. ``median`` is a number or a scalar Column (such as a
+    scalar subquery over the whole column).
     """
     v = F.col(value).cast("double")
-    typical = float(median or 0.0)
-    applies = F.lit(typical >= 1000) & v.isNotNull() & (v < 100) & is_fractional(v)
+    typical = median if isinstance(median, Column) else F.lit(float(median or 0.0))
+    applies = (F.coalesce(typical, F.lit(0.0)) >= 1000) & v.isNotNull() & (v < 100) & is_fractional(v)
     scaled = F.bround(v * 1000.0, -1 if round_to_ten else 0)
     return df.withColumns({
         out: F.when(applies, scaled).otherwise(F.bround(v, 0)).cast("bigint"),

@@ -52,7 +52,8 @@ def yearly_population(populacao_anual: DataFrame) -> DataFrame:
     # Accents are folded once per city, before the months multiply the rows.
     attributes = attributes.withColumn("NO_MUNICIPIO_IBGE", normalize_name(F.col("NO_MUNICIPIO")))
 
-    median = per_year.agg(F.median("parsed")).first()[0]
+    # The whole column's median, as a scalar subquery evaluated with the plan.
+    median = per_year.agg(F.median("parsed")).scalar()
     scaled = repair_scale(per_year, "parsed", median, out="__scaled")
     fixed = repair_digit_drop(scaled, [CITY], "__scaled", out="__fixed")
     full = complete_years(fixed, [CITY])

@@ -268,7 +268,8 @@ def _timing(spark, data_dir, keep_trajectory: bool = False):
     fit = modelling.fit_ridge_cv(panel)
     cohort = analytics.growing_cohort(panel)
     thresholds = analytics.threshold_lookup(cohort)
-    return cohort, alerts.time_to_threshold(cohort, fit, thresholds, keep_trajectory=keep_trajectory)
+    timing = alerts.time_to_threshold(cohort, fit, thresholds, keep_trajectory=keep_trajectory)
+    return cohort, stage(timing, "timing")
 
 
 def time_to_threshold(spark, data_dir):
