@@ -8,15 +8,13 @@ curation lineage before the multi-pass analytics and survives executor loss.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalpanel.operators import metrics
 from vitalpanel.plans import alerts, analytics, features, gold, modelling
-from vitalpanel.session import checkpoint_dir
 from vitalpanel.sources.raw import RawTables
+from vitalpanel.sources.staging import stage
 
 
 def panel_for(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +23,6 @@ def panel_for(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(gold.panel_plan(RawTables(spark, data_dir)), "panel")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back."""
-    path = f"{checkpoint_dir(df.sparkSession)}/vitalpanel-stage/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def model_path(spark: SparkSession, data_dir: str, name: str = "train_density_model") -> str:
     return gold.table_path(spark, data_dir, f"models/{name}")
 

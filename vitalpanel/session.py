@@ -3,8 +3,8 @@
 The lake root is where jobs write their curated and gold tables and where lineage
 is cut. It is read from the session (``spark.vitalpanel.lake`` or else
 ``spark.checkpoint.dir``), so on a cluster it is the shared folder the cluster
-names. Only when neither is set (a laptop or a test) does a fresh private folder
-get created.
+names. Only a local master (a laptop or a test) gets a fresh private folder when
+neither is set; a cluster without a shared folder is an error.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     key = id(spark.sparkContext)
     if key not in _fallback_roots:
         _fallback_roots[key] = tempfile.mkdtemp(prefix="vitalpanel-")
