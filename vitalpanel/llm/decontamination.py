@@ -17,14 +17,18 @@ from vitalpanel.sources.staging import stage
 
 WINDOW = 13
 GRAM = 8
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: ASCII characters other than letters and digits.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _LAST_POSITION = (1 << 31) - 1
 
 
 def item_words(text: Column) -> Column:
     """Words of a text with A-Z lower-cased: runs of digits, ASCII letters and non-ASCII characters."""
-    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return _split_words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def _split_words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN), "")
 
 
 def _joined(df: DataFrame, left: str, right: str, shift: int, out: str, combine) -> DataFrame:
@@ -115,12 +119,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     positions = F.array_distinct(F.flatten(F.flatten(F.transform("windows", lambda w: F.transform(
         w["found"], lambda f: F.sequence(f["start"], f["start"] + f["length"] - 1))))))
     found_ids = F.transform(F.filter("windows", lambda w: F.size(w["found"]) > 0), lambda w: w["item_id"])
-    return (keyed.join(hits, "key", "left")
-            .select("doc_id", "hits", item_words(F.col("text")).alias("words"))
-            .select("doc_id", F.size("words").cast("long").alias("n_words"),
+    # The hits grow with the documents, so neither side is broadcast.
+    return (keyed.join(hits.hint("merge"), "key", "left")
+            .select("doc_id", "hits", F.size(_split_words(F.col("text"))).cast("long").alias("n_words"),
+                    F.when(F.col("hits").isNotNull(), item_words(F.col("text"))).alias("words"))
+            .select("doc_id", "n_words",
                     F.when(F.col("hits").isNotNull(), windows).alias("windows"))
             .select("doc_id", "n_words",
                     F.coalesce(F.size(F.when(F.col("windows").isNotNull(), positions)), F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.array_sort(F.array_distinct(found_ids)), F.array().cast("array<string>")).alias("items"))
-            .withColumn("n_hit", F.greatest("n_hit", F.lit(0)))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
