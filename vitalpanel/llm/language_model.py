@@ -27,7 +27,7 @@ from vitalpanel.sources.staging import stage
 
 CONTEXTS = 4096
 SHORT_WORD = 3
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 700_000
 DISCOUNT, STRENGTH = 0.75, 5.0
 SWEEPS, BURN_IN, SAMPLES = 3, 2, 4
 _ROOT, _KNOWN = CONTEXTS, CONTEXTS + 1
