@@ -114,16 +114,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                         _document_key(id_col, text_col).alias("key"))
     hits = stage(alignments(keyed.select("key", item_words(F.col("text")).alias("words")), items), "alignments")
-    windows = F.transform("hits", lambda hit: F.struct(hit["item_id"].alias("item_id"),
-                                                       _full_windows(F.col("words"), hit).alias("found")))
+    # The words are bound once, as a variable of the outer transform, and not split again for every hit.
+    windows = F.transform(F.array(item_words(F.col("text"))), lambda words: F.transform("hits", lambda hit: F.struct(
+        hit["item_id"].alias("item_id"), _full_windows(words, hit).alias("found"))))[0]
     positions = F.array_distinct(F.flatten(F.flatten(F.transform("windows", lambda w: F.transform(
         w["found"], lambda f: F.sequence(f["start"], f["start"] + f["length"] - 1))))))
     found_ids = F.transform(F.filter("windows", lambda w: F.size(w["found"]) > 0), lambda w: w["item_id"])
     # The hits grow with the documents, so neither side is broadcast.
     return (keyed.join(hits.hint("merge"), "key", "left")
-            .select("doc_id", "hits", F.size(_split_words(F.col("text"))).cast("long").alias("n_words"),
-                    F.when(F.col("hits").isNotNull(), item_words(F.col("text"))).alias("words"))
-            .select("doc_id", "n_words",
+            .select("doc_id", F.size(_split_words(F.col("text"))).cast("long").alias("n_words"),
                     F.when(F.col("hits").isNotNull(), windows).alias("windows"))
             .select("doc_id", "n_words",
                     F.coalesce(F.size(F.when(F.col("windows").isNotNull(), positions)), F.lit(0)).cast("long").alias("n_hit"),
