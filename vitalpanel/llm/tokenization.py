@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding of text columns.
 
 The merge ranks are compiled into a finite-state transducer. Its nondeterministic form guesses where
-each token begins, walks the vocabulary's byte trie and accepts a token only if merging the previous
-token and it gives back exactly these two; then a single reading of every prefix survives. The
+each token begins, walks the vocabulary's byte trie and accepts a token only if merging would keep it apart from the previous
+one; then a single reading of every prefix survives. The
 transducer is made deterministic state by state, as texts demand: a state holds all live readings with
 the tokens they still owe, and a step emits the tokens on which all readings agree. No reading is longer
 than the longest token, so output lags the input by a bounded number of bytes.
@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 500_000
-MAX_PIECES = 500_000
+MAX_STATES = 100_000
+MAX_PIECES = 300_000
 _ROOT = 0
 
 
@@ -49,7 +49,7 @@ class Transducer:
                     self.children.append({})
                     self.token_at.append(-1)
             self.token_at[node] = i
-        self.stands: dict[tuple[int, int], bool] = {}
+        self.edges: dict[tuple[int, bool], list[tuple[bytes, int]]] = {}
         self._restart()
 
     def _restart(self) -> None:
@@ -59,24 +59,49 @@ class Transducer:
         self.readings = [start]
         self.steps: list[dict[int, tuple[tuple[int, ...], int]]] = [{}]
 
-    def merged(self, piece: bytes) -> list[bytes]:
-        """The piece's tokens by the definition: join the pair of lowest rank until none is left."""
+    def merged(self, piece: bytes, least: int = 1) -> list[bytes]:
+        """The piece's tokens by the definition: join the pair of lowest rank until none, or ``least`` parts, are left."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > least:
             rank, at = min((self.rank.get(a + b, len(self.tokens)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == len(self.tokens):
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _follows(self, previous: int, token: int) -> bool:
-        """Whether the two tokens stay apart and whole when their bytes are merged (previous -1: none)."""
-        known = self.stands.get((previous, token))
+    def _edge(self, token: int, last: bool) -> list[tuple[bytes, int]]:
+        """The parts that stand at a token's end (or start) while it is merged, each with the rank that ends it."""
+        known = self.edges.get((token, last))
         if known is None:
-            parts = [self.tokens[t] for t in (previous, token) if t >= 0]
-            known = self.stands[previous, token] = self.merged(b"".join(parts)) == parts
+            piece, until, known = self.tokens[token], len(self.tokens), []
+            while True:
+                known.insert(0, (piece, until))
+                if len(piece) == 1:
+                    break
+                until = self.rank[piece]
+                piece = self.merged(piece, 2)[-1 if last else 0]
+            self.edges[token, last] = known
         return known
 
+    def _follows(self, previous: int, token: int) -> bool:
+        """Whether two tokens stay apart when their bytes are merged: no pair across the border comes up before its
+        parts are merged away. Of equal ranks, the pair further left is merged first. ``previous`` -1 stands for none."""
+        if previous < 0:
+            return True
+        left, right = self._edge(previous, True), self._edge(token, False)
+        i = j = 0
+        while True:
+            (before, left_until), (after, right_until) = left[i], right[j]
+            across = self.rank.get(before + after, len(self.tokens))
+            if across < left_until and across <= right_until and across < len(self.tokens):
+                return False
+            if left_until == right_until == len(self.tokens):
+                return True
+            if left_until <= right_until:
+                i += 1
+            if right_until <= left_until:
+                j += 1
+
     def _make_step(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
         """Determinise one step: the tokens it emits and the next state."""
         live = []
