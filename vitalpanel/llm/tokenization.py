@@ -115,11 +115,12 @@ class Transducer:
             if token >= 0 and self._follows(previous, token):
                 live.append((token, _ROOT, (*owed, token)))
         agreed = 0
-        shortest = min(len(owed) for _, _, owed in live)
-        while agreed < shortest and len({owed[agreed] for _, _, owed in live}) == 1:
+        for tokens in zip(*[owed for _, _, owed in live]):
+            if tokens.count(tokens[0]) < len(tokens):
+                break
             agreed += 1
         emitted = live[0][2][:agreed]
-        readings = tuple(sorted((previous, node, owed[agreed:]) for previous, node, owed in live))
+        readings = tuple([(previous, node, owed[agreed:]) for previous, node, owed in live] if agreed else live)
         target = self.states.setdefault(readings, len(self.readings))
         if target == len(self.readings):
             self.readings.append(readings)
