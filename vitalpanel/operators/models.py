@@ -27,8 +27,8 @@ def ols_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str,
     """One-hot categories (learnt on the training rows, unseen values all zero) plus numeric
     columns, fitted by least squares with an intercept.
 
-    The full one-hot blocks and the intercept are collinear; a vanishing ridge term picks
-    the minimum-norm solution, whose predictions for seen categories are the unique
+    The full one-hot blocks and the intercept are collinear; a vanishing ridge term, on columns
+    of equal scale, picks the minimum-norm solution, whose predictions for seen categories are the unique
     least-squares fitted values.
     """
     stages = []
@@ -40,7 +40,7 @@ def ols_pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str,
         encoded.append(f"{c}__vec")
     stages.append(VectorAssembler(inputCols=encoded + list(numeric), outputCol="features", handleInvalid="error"))
     stages.append(LinearRegression(featuresCol="features", labelCol=label, predictionCol=prediction,
-                                   regParam=1e-10, elasticNetParam=0.0, standardization=False,
+                                   regParam=1e-10, elasticNetParam=0.0, standardization=True,
                                    solver="normal", fitIntercept=True))
     return Pipeline(stages=stages)
 
@@ -61,10 +61,10 @@ def linear_terms(model: PipelineModel, categorical: Sequence[str], numeric: Sequ
     pos = 0
     categories = {}
     indexers = [s for s in model.stages if hasattr(s, "labels")]
-    for c, indexer in zip(categorical, indexers):
-        labels = list(indexer.labels)
-        categories[c] = {lab: float(coef[pos + i]) for i, lab in enumerate(labels)}
-        pos += len(labels)
+    encoders = [s for s in model.stages if hasattr(s, "categorySizes")]
+    for c, indexer, encoder in zip(categorical, indexers, encoders):
+        categories[c] = {lab: float(coef[pos + i]) for i, lab in enumerate(indexer.labels)}
+        pos += encoder.categorySizes[0]
     numeric_coef = {n: float(coef[pos + i]) for i, n in enumerate(numeric)}
     return {"intercept": float(lr.intercept), "numeric": numeric_coef, "categories": categories}
 
@@ -198,6 +198,6 @@ def regression_errors(y: np.ndarray, pred: np.ndarray):
     err = y - pred
     mae = float(np.mean(np.abs(err))) if len(y) else None
     rmse = float(np.sqrt(np.mean(err * err))) if len(y) else None
-    var = float(np.var(y)) if len(y) else 0.0
-    r2 = float(1 - np.sum(err * err) / (var * len(y))) if len(y) and var > 0 else None
+    varies = len(y) > 0 and np.min(y) < np.max(y)
+    r2 = float(1 - np.sum(err * err) / np.sum((y - np.mean(y)) ** 2)) if varies else None
     return mae, rmse, r2

@@ -162,11 +162,10 @@ def population_max(panel: DataFrame) -> DataFrame:
 
 def population_join_coverage(panel: DataFrame) -> DataFrame:
     """Per month, the panel rows and how many found no population."""
-    return panel.groupBy(panel_date().alias("DATE")).agg(
+    return panel.groupBy("YYYY", "MM").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("POPULACAO_MENSAL").isNull()).alias("rows_without_population"),
-    ).withColumn("pct_without_population",
-                 F.col("rows_without_population") * 100.0 / F.col("rows"))
+        F.count_if(F.col("POPULACAO_MENSAL").isNull()).alias("missing"),
+    ).withColumn("missing_pct", F.col("missing") * 100.0 / F.col("rows"))
 
 
 # Aggregates ------------------------------------------------------------------------------------

@@ -52,11 +52,18 @@ def panel_plan(raw: RawTables, state: int = curation.DEFAULT_STATE, ingestion_da
                                ingestion_date, distinct_count=distinct_count)
 
 
+def raw_periods(table: DataFrame) -> list[str]:
+    """The periods of a raw monthly table."""
+    return [row[0] for row in table.select("COMPETENCIA").where("COMPETENCIA IS NOT NULL").distinct().collect()]
+
+
 def write_assignments(spark: SparkSession, data_dir: str, periods: Sequence[str] | None = None,
                       state: int = curation.DEFAULT_STATE, ingestion_date: dt.date | None = None) -> DataFrame:
     """Curate and write the assignments of the given periods; returns those periods read back."""
     path = table_path(spark, data_dir, ASSIGNMENTS_TABLE)
-    lake.write_periods(assignments_plan(RawTables(spark, data_dir), state, periods, ingestion_date), path)
+    raw = RawTables(spark, data_dir)
+    lake.write_periods(assignments_plan(raw, state, periods, ingestion_date), path,
+                       processed=periods or raw_periods(raw.carga_horaria))
     written = lake.read_table(spark, path, schemas.ASSIGNMENTS)
     return curation.in_periods(written, periods, "YYYYMM")
 
@@ -64,7 +71,9 @@ def write_assignments(spark: SparkSession, data_dir: str, periods: Sequence[str]
 def write_services(spark: SparkSession, data_dir: str, periods: Sequence[str] | None = None,
                    state: int = curation.DEFAULT_STATE, ingestion_date: dt.date | None = None) -> DataFrame:
     path = table_path(spark, data_dir, SERVICES_TABLE)
-    lake.write_periods(services_plan(RawTables(spark, data_dir), state, periods, ingestion_date), path)
+    raw = RawTables(spark, data_dir)
+    lake.write_periods(services_plan(raw, state, periods, ingestion_date), path,
+                       processed=periods or raw_periods(raw.estab_servico))
     written = lake.read_table(spark, path, schemas.SERVICES)
     return curation.in_periods(written, periods, "YYYYMM")
 
@@ -76,7 +85,17 @@ def write_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_panel_from_silver(spark: SparkSession, data_dir: str, ingestion_date: dt.date | None = None) -> DataFrame:
-    """Rebuild the whole gold panel from the written silver assignments and the population."""
+    """Rebuild the whole gold panel from the silver assignments and the population.
+
+    Periods that the silver table lacks are curated first, so the panel covers them all whatever ran before.
+    """
+    path = table_path(spark, data_dir, ASSIGNMENTS_TABLE)
+    held = set()
+    if lake.table_exists(spark, path):
+        held = {row[0] for row in lake.read_table(spark, path, schemas.ASSIGNMENTS).select("YYYYMM").distinct().collect()}
+    lacking = sorted(set(raw_periods(RawTables(spark, data_dir).carga_horaria)) - held)
+    if lacking:
+        write_assignments(spark, data_dir, lacking, ingestion_date=ingestion_date)
     assignments = lake.read_table(spark, table_path(spark, data_dir, ASSIGNMENTS_TABLE), schemas.ASSIGNMENTS)
     pop = population_plan(RawTables(spark, data_dir))
     path = table_path(spark, data_dir, PANEL_TABLE)
@@ -120,7 +139,7 @@ def density_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_density_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density panel with HyperLogLog distinct counts, for fast refreshes."""
-    return panel_plan(RawTables(spark, data_dir), distinct_count=panel.approx_distinct(0.02))
+    return panel_plan(RawTables(spark, data_dir), distinct_count=panel.approx_distinct(0.01))
 
 
 def cast_facility_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,9 +102,9 @@ SELECT CO_MUNICIPIO_SEM_DIGITO, YYYY, MM, coalesce(max(POPULACAO_MENSAL), max(PO
 FROM panel WHERE CO_MUNICIPIO_SEM_DIGITO IS NOT NULL GROUP BY ALL""")
 
 POPULATION_JOIN_COVERAGE_SQL = _with(f"""
-SELECT {MONTH_DATE} AS DATE, count(*) AS rows, count(*) FILTER (WHERE POPULACAO_MENSAL IS NULL) AS rows_without_population,
-       100.0 * count(*) FILTER (WHERE POPULACAO_MENSAL IS NULL) / count(*) AS pct_without_population
-FROM panel GROUP BY 1""")
+SELECT YYYY, MM, count(*) AS rows, count(*) FILTER (WHERE POPULACAO_MENSAL IS NULL) AS missing,
+       100.0 * count(*) FILTER (WHERE POPULACAO_MENSAL IS NULL) / count(*) AS missing_pct
+FROM panel GROUP BY 1, 2""")
 
 MONTHLY_MEAN_RATE_SQL = _with(f"""
 SELECT {MONTH_DATE} AS DATE, avg(PROFISSIONAIS_POR_1000) AS mean_rate, count(PROFISSIONAIS_POR_1000) AS n_rows

@@ -204,16 +204,11 @@ def train_density_model(spark, data_dir, name: str = "train_density_model"):
 
 
 def score_saved_model(spark, data_dir, name: str = "train_density_model"):
-    """Scores with the saved pooled model; trains (and gates) it first when none is saved yet."""
+    """Trains, gates and saves the pooled model, then scores with the saved one. No saved model is an error."""
     panel = panel_for(spark, data_dir)
     path = model_path(spark, data_dir, name)
-    try:
-        return modelling.score_saved_model(panel, path)
-    except Exception:
-        gate, _, passed = modelling.train_density_model(panel, path)
-        if not passed:
-            raise RuntimeError("no model saved: the pooled model did not pass its quality gate")
-        return modelling.score_saved_model(panel, path)
+    modelling.train_density_model(panel, path)
+    return modelling.score_saved_model(panel, path)
 
 
 def fit_ridge_cv(spark, data_dir):

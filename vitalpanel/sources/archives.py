@@ -9,6 +9,7 @@ text data set partitioned by period and table, and a manifest lists the members
 from __future__ import annotations
 
 import io
+import itertools
 import os
 import re
 import zipfile
@@ -17,61 +18,69 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalpanel.session import lake_for
+from vitalpanel.sources.staging import stage
+
 PERIOD_IN_NAME = re.compile(r"(\d{6})")
-LINE_SCHEMA = "YYYYMM string, table string, member string, line_no bigint, line string"
+PERIOD_SUFFIX = re.compile(r"_?\d{6}(_V\d+)?$", re.IGNORECASE)
+LINES_PER_BATCH = 50_000
+LINE_SCHEMA = ("archive string, delivered timestamp, YYYYMM string, table string, member string, line_no bigint, "
+               "line string")
 
 
 def _unpack(batches, encoding: str):
+    """Lines of the CSV members of each archive; an archive that broke off in transfer has none."""
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = os.path.basename(path)
+        for name, delivered, content in zip(pdf["archive"], pdf["delivered"], pdf["content"]):
+            if not zipfile.is_zipfile(io.BytesIO(content)):
+                continue
             found = PERIOD_IN_NAME.search(name)
-            period = found.group(1) if found else None
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for info in archive.infolist():
                     if info.is_dir() or not info.filename.lower().endswith(".csv"):
                         continue
                     member = os.path.basename(info.filename)
-                    table = re.sub(r"\d{6}$", "", os.path.splitext(member)[0])
-                    with archive.open(info) as fh:
-                        text = io.TextIOWrapper(fh, encoding=encoding, newline="")
-                        chunk, start = [], 0
-                        for i, line in enumerate(text):
-                            chunk.append(line.rstrip("\r\n"))
-                            if len(chunk) >= 50000:
-                                yield pd.DataFrame({"YYYYMM": period, "table": table, "member": member,
-                                                    "line_no": range(start, start + len(chunk)), "line": chunk})
-                                start, chunk = i + 1, []
-                        if chunk or start == 0:
-                            yield pd.DataFrame({"YYYYMM": period, "table": table, "member": member,
-                                                "line_no": range(start, start + len(chunk)), "line": chunk})
+                    own = {"archive": name, "delivered": delivered, "YYYYMM": found.group(1) if found else None,
+                           "table": PERIOD_SUFFIX.sub("", os.path.splitext(member)[0]).lower(), "member": member}
+                    with archive.open(info) as file:
+                        lines = enumerate(line.rstrip("\r\n") for line in io.TextIOWrapper(file, encoding=encoding, newline=""))
+                        while chunk := list(itertools.islice(lines, LINES_PER_BATCH)):
+                            numbers, texts = zip(*chunk)
+                            yield pd.DataFrame({**own, "line_no": numbers, "line": texts})
 
 
-def archive_lines(spark: SparkSession, archive_dir: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Every line of every CSV member of the ZIP archives under ``archive_dir``."""
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
-        .option("recursiveFileLookup", "true").load(archive_dir).select("path", "content")
-    )
-    # One archive per task: a ZIP is read whole by the task that unpacks it.
-    n = max(files.select("path").count(), 1)
-    return files.repartition(n, "path").mapInPandas(lambda it: _unpack(it, encoding), LINE_SCHEMA)
+def archive_files(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The ZIP archives under a folder: ``archive`` (file name), ``delivered`` and ``content``."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").option("recursiveFileLookup", "true")
+            .load(archive_dir).select(F.element_at(F.split("path", "/"), -1).alias("archive"),
+                                      F.col("modificationTime").alias("delivered"), "content"))
 
 
-def ingest_archives(spark: SparkSession, archive_dir: str, bronze_dir: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Unpack archives into ``bronze_dir/YYYYMM=.../table=.../`` text files; returns the manifest.
+def ingest_archives(archives: DataFrame, bronze_dir: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Unpack archives (``archive``, ``delivered``, ``content``) into text files by period, table and member.
 
-    Only the periods and tables present are replaced. The manifest has one row per
-    member kept: period, table, member name and its line count (header included).
+    A member that is delivered again replaces its earlier self. Files are written in UTF-8, one folder per member,
+    and only members present are replaced. The manifest returned has one row per member kept: period, table, member, the
+    archive it came from and its number of lines, header included.
     """
-    lines = archive_lines(spark, archive_dir, encoding).cache()
+    lines = stage(archives.repartition("archive").mapInPandas(lambda batches: _unpack(batches, encoding), LINE_SCHEMA),
+                  "archive-lines")
+    member = ["YYYYMM", "table", "member"]
+    counts = lines.groupBy(*member, "archive").agg(F.max("delivered").alias("delivered"), F.count("*").alias("lines"))
+    latest = counts.groupBy(*member).agg(F.max(F.struct("delivered", "archive", "lines")).alias("last"))
+    manifest = stage(latest.select(*member, "last.archive", "last.lines"), "manifest")
     (
-        # A member came out of one archive read by one task; keeping it in one task again
-        # writes it as one file whose first line is its header.
-        lines.repartition("YYYYMM", "table").sortWithinPartitions("YYYYMM", "table", "member", "line_no")
-        .select("YYYYMM", "table", "line")
+        # A member came out of one archive read by one task, so one task can also write it, as one file.
+        lines.join(manifest.select(*member, "archive"), [*member, "archive"]).repartition(*member)
+        .sortWithinPartitions(*member, "line_no").select(*member, "line")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("encoding", "UTF-8")
-        .partitionBy("YYYYMM", "table").text(bronze_dir)
+        .partitionBy(*member).text(bronze_dir)
     )
-    manifest = lines.groupBy("YYYYMM", "table", "member").agg(F.count(F.lit(1)).alias("lines"))
-    return manifest.select("YYYYMM", "table", "member", F.col("lines").cast("bigint"))
+    return manifest
+
+
+def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack every archive of the delivery table into the lake's bronze folder; returns the manifest."""
+    delivered = spark.read.parquet(f"{data_dir}/entrega_mensal.parquet").select(
+        F.col("NO_ARQUIVO").alias("archive"), F.col("DT_ENTREGA").alias("delivered"), F.col("CONTEUDO").alias("content"))
+    return ingest_archives(delivered, f"{lake_for(spark, data_dir)}/bronze")

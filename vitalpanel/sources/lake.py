@@ -8,7 +8,9 @@ full. Readers always pass the schema, so partition values such as ``202401`` sta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,15 +21,26 @@ class PeriodNotFoundError(LookupError):
     """A period table does not hold the requested period."""
 
 
-def write_periods(df: DataFrame, path: str, period_col: str = PERIOD, compression: str = "snappy") -> None:
-    """Replace the periods present in ``df`` under ``path``; other periods stay as they were."""
+def write_periods(df: DataFrame, path: str, period_col: str = PERIOD, compression: str = "snappy",
+                  processed: Iterable[str] = ()) -> None:
+    """Replace the periods present in ``df`` under ``path``, and empty those of ``processed`` that ``df`` lacks.
+
+    Other periods stay as they were.
+    """
+    written = Observation()
     (
-        df.write.mode("overwrite")
+        df.observe(written, F.collect_set(period_col).alias("periods"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(period_col)
         .parquet(path)
     )
+    spark = df.sparkSession
+    held = {row[0] for row in read_table(spark, path, df.schema).select(period_col).distinct().collect()}
+    for period in (held & set(processed)) - set(written.get["periods"]):
+        nothing = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != period_col]))
+        nothing.write.mode("overwrite").parquet(f"{path}/{period_col}={period}")
 
 
 def write_snapshot(df: DataFrame, path: str, overwrite: bool = True, compression: str = "snappy") -> None:
@@ -79,18 +92,20 @@ def periods_of(df: DataFrame, table_name: str, period_col: str = "COMPETENCIA")
 
 
 def write_year_month(df: DataFrame, base: str, year_col: str = "YYYY", month_col: str = "MM") -> None:
-    """One folder per year and month, ``base/YYYY=y/MM=mm/``, replacing only the months present.
+    """One folder per year and month, ``base/y/mm/``, replacing only the months present.
 
-    Dynamic partition overwrite leaves the folders of months absent from ``df`` untouched.
+    Each month is a write of its own, so pass a table that has been computed. The rows keep both columns.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(year_col, month_col)
-        .parquet(base)
-    )
+    for year, month in df.select(year_col, month_col).distinct().collect():
+        df.where((F.col(year_col) == year) & (F.col(month_col) == month)).write.mode("overwrite").parquet(f"{base}/{year}/{month}")
+
+
+def write_month_partitions(df: DataFrame, path: str, year_col: str = "YYYY", month_col: str = "MM") -> None:
+    """One table partitioned by year and month, replacing only the months present."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(year_col, month_col).parquet(path))
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """One CSV data set with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """One CSV data set with a header line, texts with their outer spaces."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))

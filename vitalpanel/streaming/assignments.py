@@ -106,7 +106,7 @@ def upsert_panel(fresh: DataFrame, assignments_path: str, population: DataFrame,
         merged = _staged(kept.unionByName(recomputed.select(*current.columns)), "panel-merged")
     else:
         merged = _staged(recomputed, "panel-merged")
-    lake.write_year_month(merged.select(*[f.name for f in schemas.DENSITY_PANEL.fields]), panel_path)
+    lake.write_month_partitions(merged.select(*[f.name for f in schemas.DENSITY_PANEL.fields]), panel_path)
 
 
 def start_assignment_stream(spark: SparkSession, raw_dir: str, source_dir: str, assignments_path: str,
