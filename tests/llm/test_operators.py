@@ -1,0 +1,144 @@
+"""Every corpus operator on odd rows, and against brute force, an exact library or a law it must obey."""
+
+import os
+import re
+from collections import Counter
+from itertools import combinations
+
+import pytest
+import tiktoken
+from pyspark.sql import functions as F
+
+from vitalpanel.llm import (boilerplate, decontamination, language_id, language_model, near_duplicates, quality_classifier,
+                            quality_rules, queries, secret_scan, sharding, tokenization)
+
+LABELS = [(0, 1), (1, 1), (2, 1), (7, 0), (10, 0), (None, 1)]
+
+
+def labels(spark):
+    return spark.createDataFrame(LABELS, "doc_id long, quality int")
+
+
+def operators(spark):
+    bench = spark.createDataFrame([(1, "word1 of the 1 kind word2 of the 2 kind word3 of the 3 kind"), (2, None), (3, "")], "item_id long, text string")
+    trusted = labels(spark).where("quality = 1").select("doc_id")
+    return {
+        "encode": lambda d: tokenization.decode_tokens(tokenization.encode_texts(d, queries.bpe_ranks()), queries.bpe_ranks()),
+        "score": lambda d: language_model.score_texts(d, F.col("doc_id") % 5 == 1),
+        "secrets": secret_scan.find_secrets,
+        "shards": lambda d: sharding.assign_shards(d, sharding.even_tree(7), sharding.even_tree(8)),
+        "contamination": lambda d: decontamination.find_contamination(d, bench),
+        "near": near_duplicates.near_duplicates,
+        "rules": lambda d: quality_rules.judge_quality(d, trusted),
+        "lines": boilerplate.remove_boilerplate,
+        "languages": lambda d: language_id.identify_languages(d, language_id.train_language_model(d)),
+    }
+
+
+@pytest.mark.parametrize("name", ["encode", "score", "secrets", "shards", "contamination", "near", "rules", "lines", "languages"])
+def test_one_result_per_row(spark, odd_docs, no_docs, name):
+    apply = operators(spark)[name]
+    assert len(apply(odd_docs).collect()) == odd_docs.count()
+    assert apply(no_docs).collect() == []
+
+
+def test_quality_classifier_on_odd_rows(spark, odd_docs):
+    got = quality_classifier.score_quality(odd_docs, labels(spark)).collect()
+    assert len(got) == odd_docs.count() and all(0 <= r.score <= 1 for r in got)
+
+
+def test_encoding_equals_the_public_library(odd_docs):
+    ranks = queries.bpe_ranks()
+    known = tiktoken.Encoding("test", pat_str=tokenization.SPLIT_PATTERN, special_tokens={},
+                              mergeable_ranks={t: i for i, t in enumerate(tokenization.parse_ranks(ranks))})
+    rows = tokenization.encode_texts(odd_docs.select("doc_id", F.col("text").alias("kept"), "text"), ranks).collect()
+    assert all(list(r.tokens) == known.encode_ordinary(r.kept or "") for r in rows)
+
+
+def test_streamed_decoding_joins_split_characters():
+    tokens = [bytes([i]) for i in range(256)]
+    assert list(tokenization.decode_stream(tokens, "é😀".encode(), chunk=1))[-2] == "😀"
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    texts = [" ".join(f"w{(i * k) % 97}" for i in range(60 + j)) for k in (1, 5, 11) for j in (0, 2, 4, 30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[i:i + 2]) for i in range(len(w) - 1)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, words=2).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+
+
+def test_links_that_no_first_document_shares(spark):
+    """A chain in which only neighbours are linked ends up in one group."""
+    words = [f"w{i}" for i in range(260)]
+    docs = spark.createDataFrame([(i, " ".join(words[i * 10:i * 10 + 101])) for i in range(16)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs, words=2).collect()} == {0}
+
+
+def test_contamination_equals_brute_force(spark):
+    item = [f"b{i}" for i in range(20)]
+    docs = {0: ["x", *item[2:15], "y"], 1: item[:12], 2: ["q", "b3", "short", "item", "z"], 3: item * 2, 4: ["n"] * 300 + item[:13]}
+    found = decontamination.find_contamination(
+        spark.createDataFrame([(k, " ".join(v).upper()) for k, v in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(item)), (10, "short, item")], "item_id long, text string"))
+    got = {r.doc_id: (r.n_hit, r["items"], r.contaminated) for r in found.collect()}
+    assert got == {0: (13, ["7"], True), 1: (0, [], False), 2: (2, ["10"], True), 3: (40, ["7"], True), 4: (13, ["7"], False)}
+
+
+def test_secrets_link_weak_parts_only_near_an_identifier(spark):
+    """The credentials below are made up for this test."""
+    key, access = "aB3" + "xY7z" * 9 + "Q", "AKIA" + "TESTTESTTEST"
+    docs = spark.createDataFrame([(0, f"id {access} key {key} at s3.amazonaws.com"), (1, f"key {key} at s3.amazonaws.com"),
+                                  (2, f"id {access}" + " far" * 500 + f" {key}"), (3, "é token: 'abcdefgh' token=short")], "doc_id long, text string")
+    got = {r.doc_id: r for r in secret_scan.find_secrets(docs).select(
+        "doc_id", secret_scan.span_list(F.col("base")).alias("base"), secret_scan.span_list(F.col("linked")).alias("linked")).collect()}
+    assert got[0].linked.startswith("linked_key:24:64,linked_endpoint:68:") and not got[1].linked and not got[2].linked
+    assert got[3].base == "assign:2:18"
+
+
+def test_a_new_shard_takes_rows_only_into_itself(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
+    for count in (3, 40, 41):
+        rows = sharding.assign_shards(docs, sharding.even_tree(count), sharding.even_tree(count + 1)).toPandas()
+        assert set(rows.grown_shard[rows.shard != rows.grown_shard]) == {count}
+        assert all(sorted(g.slot) == list(range(len(g))) for _, g in rows.groupby("shard"))
+    tree = [sharding.Shard(0, 0, 0, 3.0), sharding.Shard(1, 1, 0, 1.0)]
+    assert 0.7 < (sharding.assign_shards(docs, tree).toPandas().shard == 0).mean() < 0.8
+
+
+def test_shared_lines_go_but_copies_stay(spark):
+    own = [(i, f"a text of its own, number {i}, that is long enough\nsubscribe now", f"site{i}") for i in range(12)]
+    copies = [(100 + i, "the same page\nsubscribe now", f"site{i}") for i in range(12)]
+    docs = spark.createDataFrame(own + copies, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in boilerplate.remove_boilerplate(docs).collect()}
+    assert all("subscribe" not in got[i] and "own" in got[i] for i in range(12))
+    assert all(got[100 + i] == copies[i][1] for i in range(12))
+
+
+def test_held_out_accuracy_and_scores(spark):
+    """On the documents of the smallest data folder."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = queries.read(spark, folder, "documents")
+    languages = queries.identify_languages(spark, folder).where("held_out").join(docs, "doc_id").select((F.col("lang") == F.col("lang_pred")).cast("int"))
+    assert languages.groupBy().avg().first()[0] > 0.9
+    scored = language_model.score_texts(docs, queries.fold(5) == 1).toPandas()
+    held = scored[scored.held_out]
+    assert held.score.sum() > held.base_score.sum()
+    counts = Counter(w for r in docs.where(queries.fold(5) != 1).collect() for w in [*re.findall(rb"[^\x20\x09-\x0D]+", r.text.encode().lower()), b""])
+    assert set(scored.train_tokens) == {sum(counts.values())}
+
+
+def test_pipeline_keeps_the_columns_and_one_of_each_group(spark, odd_docs):
+    import corpus_pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = odd_docs
+    for _, step in corpus_pipeline.STAGES[:-1]:
+        docs = step(spark, docs, folder)
+        assert docs.columns == odd_docs.columns
+    assert {r.doc_id for r in docs.collect()} == {0}
