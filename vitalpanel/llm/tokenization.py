@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 100_000
+MAX_STATES = 200_000
 MAX_PIECES = 300_000
 _ROOT = 0
 
@@ -49,6 +49,7 @@ class Transducer:
                     self.children.append({})
                     self.token_at.append(-1)
             self.token_at[node] = i
+        self.halves: dict[bytes, list[bytes]] = {}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, int]]] = {}
         self._restart()
 
@@ -79,7 +80,9 @@ class Transducer:
                 if len(piece) == 1:
                     break
                 until = self.rank[piece]
-                piece = self.merged(piece, 2)[-1 if last else 0]
+                if piece not in self.halves:
+                    self.halves[piece] = self.merged(piece, 2)
+                piece = self.halves[piece][-1 if last else 0]
             self.edges[token, last] = known
         return known
 
