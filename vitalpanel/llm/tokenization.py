@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_PIECES = 300_000
+MAX_STATES = 100_000
+MAX_PIECES = 200_000
+ROWS_AT_ONCE = 256
 _ROOT = 0
 
 
@@ -187,6 +188,13 @@ def decode_stream(tokens: list[bytes], ids: Iterable[int], chunk: int = 65_536)
     yield machine.decode(b"".join(pending), final=True)
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches, so that only a few texts and their tokens are held as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _without(df: DataFrame, column: str, *added: T.StructField) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name not in {column, *(a.name for a in added)}] + list(added))
 
@@ -203,7 +211,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", out_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, split = _piece_cache(shared.value), regex.compile(pattern)
-        for batch in batches:
+        for batch in _in_slices(batches):
             packed = [b"".join(map(cache.__getitem__, split.findall(text or ""))) for text in batch.column(text_col).to_pylist()]
             ends = np.zeros(len(packed) + 1, np.int32)
             np.cumsum([len(p) // 4 for p in packed], out=ends[1:])
@@ -221,7 +229,7 @@ def decode_tokens(encoded: DataFrame, ranks: bytes, tokens_col: str = "tokens",
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _token_table(shared.value)
-        for batch in batches:
+        for batch in _in_slices(batches):
             texts = [None if not ids.is_valid else "".join(decode_stream(tokens, ids.values.to_numpy().tolist()))
                      for ids in batch.column(tokens_col)]
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in schema.fields[:-1]], pa.array(texts, pa.string())],
