@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding of text columns.
 
 The merge ranks are compiled into a finite-state transducer. Its nondeterministic form guesses where
-each token begins, walks the vocabulary's byte trie and accepts a token only if merging would keep it apart from the previous
-one; then a single reading of every prefix survives. The
-transducer is made deterministic state by state, as texts demand: a state holds all live readings with
-the tokens they still owe, and a step emits the tokens on which all readings agree. No reading is longer
-than the longest token, so output lags the input by a bounded number of bytes.
+each token begins and walks the vocabulary's byte trie. The transducer is made deterministic state by
+state, as texts demand: a state is the set of trie nodes that the live guesses have reached. For every place
+where a live guess began, the transducer remembers the token that ends there; a token is accepted only if merging would
+keep it apart from that one, and then a single reading of every prefix survives. Tokens on which all live guesses agree are
+emitted; no guess is longer than the longest token, so output lags the input by a bounded number of bytes.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 100_000
+#: Pairs of neighbouring tokens whose border is remembered.
+MAX_BORDERS = 500_000
+#: Bytes read between two looks for tokens that can be emitted.
+LOOK = 1_024
 MAX_PIECES = 200_000
 ROWS_AT_ONCE = 256
 _ROOT = 0
@@ -42,24 +45,25 @@ class Transducer:
         self.rank = {token: i for i, token in enumerate(tokens)}
         self.children: list[dict[int, int]] = [{}]
         self.token_at: list[int] = [-1]
+        self.depth = [0]
         for i, token in enumerate(tokens):
             node = _ROOT
-            for byte in token:
+            for depth, byte in enumerate(token, start=1):
                 node = self.children[node].setdefault(byte, len(self.children))
                 if node == len(self.children):
                     self.children.append({})
                     self.token_at.append(-1)
+                    self.depth.append(depth)
             self.token_at[node] = i
         self.halves: dict[bytes, list[bytes]] = {}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, int]]] = {}
-        self._restart()
-
-    def _restart(self) -> None:
-        """Forget the states made so far."""
-        start = ((-1, _ROOT, ()),)
-        self.states = {start: 0}
-        self.readings = [start]
-        self.steps: list[dict[int, tuple[tuple[int, ...], int]]] = [{}]
+        self.lengths = [len(token) for token in tokens]
+        self.states = {(_ROOT,): 0}
+        self.live = [(_ROOT,)]
+        #: For each state and byte: the tokens that may end there, longest first, and the next state.
+        self.steps: list[dict[int, tuple[tuple[tuple[int, int, dict[int, bool]], ...], int]]] = [{}]
+        self.borders: dict[int, dict[int, bool]] = {}
+        self.known_borders = 0
 
     def merged(self, piece: bytes, least: int = 1) -> list[bytes]:
         """The piece's tokens by the definition: join the pair of lowest rank until none, or ``least`` parts, are left."""
@@ -106,42 +110,64 @@ class Transducer:
             if right_until <= left_until:
                 j += 1
 
-    def _make_step(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
-        """Determinise one step: the tokens it emits and the next state."""
-        live = []
-        for previous, node, owed in self.readings[state]:
-            child = self.children[node].get(byte)
-            if child is None:
-                continue
-            if self.children[child]:
-                live.append((previous, child, owed))
-            token = self.token_at[child]
-            if token >= 0 and self._follows(previous, token):
-                live.append((token, _ROOT, (*owed, token)))
-        agreed = 0
-        for tokens in zip(*[owed for _, _, owed in live]):
-            if tokens.count(tokens[0]) < len(tokens):
-                break
-            agreed += 1
-        emitted = live[0][2][:agreed]
-        readings = tuple([(previous, node, owed[agreed:]) for previous, node, owed in live] if agreed else live)
-        target = self.states.setdefault(readings, len(self.readings))
-        if target == len(self.readings):
-            self.readings.append(readings)
+    def _make_step(self, state: int, byte: int) -> tuple[tuple[tuple[int, int, dict[int, bool]], ...], int]:
+        """Determinise one step: the tokens that may end with this byte and the next state."""
+        reached = [child for node in self.live[state] if (child := self.children[node].get(byte)) is not None]
+        ending = tuple((self.lengths[token], token, self.borders.setdefault(token, {}))
+                       for node in reached if (token := self.token_at[node]) >= 0)
+        live = (*[node for node in reached if self.children[node]], _ROOT)
+        target = self.states.setdefault(live, len(self.live))
+        if target == len(self.live):
+            self.live.append(live)
             self.steps.append({})
-        step = self.steps[state][byte] = (emitted, target)
+        step = self.steps[state][byte] = (ending, target)
         return step
 
+    def _accepts(self, previous: int, token: int, known: dict[int, bool]) -> bool:
+        """``_follows``, remembered in ``known``."""
+        if self.known_borders >= MAX_BORDERS:
+            for border in self.borders.values():
+                border.clear()
+            self.known_borders = 0
+        self.known_borders += 1
+        known[previous] = apart = self._follows(previous, token)
+        return apart
+
+    def _path(self, last: list[int], end: int) -> list[int]:
+        """The tokens that lead to a position."""
+        path = []
+        while end:
+            path.append(last[end])
+            end -= self.lengths[last[end]]
+        return path[::-1]
+
+    def _agreed(self, last: list[int], state: int) -> int:
+        """The last position that every live guess's tokens pass."""
+        open_ends = {len(last) - 1 - self.depth[node] for node in self.live[state]}
+        while len(open_ends) > 1:
+            end = max(open_ends)
+            open_ends.remove(end)
+            open_ends.add(end - self.lengths[last[end]])
+        return open_ends.pop()
+
     def stream(self, piece: Iterable[int]) -> Iterator[int]:
-        """Token ids of one piece, each as soon as the following bytes can't change it."""
-        if len(self.readings) > MAX_STATES:
-            self._restart()
-        state = 0
+        """Token ids of one piece, each soon after the following bytes can't change it."""
+        state, steps = 0, self.steps
+        last, look = [-1], LOOK  # the token that ends at each position not yet emitted
         for byte in piece:
-            step = self.steps[state].get(byte) or self._make_step(state, byte)
-            yield from step[0]
-            state = step[1]
-        yield from next(owed for _, node, owed in self.readings[state] if node == _ROOT)
+            ending, state = steps[state].get(byte) or self._make_step(state, byte)
+            for length, token, known in ending:
+                previous = last[-length]
+                apart = known.get(previous)
+                if apart or apart is None and self._accepts(previous, token, known):
+                    last.append(token)
+                    break
+            if len(last) > look:
+                agreed = self._agreed(last, state)
+                yield from self._path(last, agreed)
+                del last[:agreed]
+                look = 2 * len(last) + LOOK
+        yield from self._path(last, len(last) - 1)
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.rank.get(piece)
