@@ -39,12 +39,6 @@ def rolling_mean(value: str, n: int, key, order, include_current: bool = True) -
     return F.when(F.count(F.col(value)).over(frame) == n, F.avg(F.col(value)).over(frame))
 
 
-def growth(value: str, key, order) -> tuple[Column, Column]:
-    """Absolute and fractional change from the previous row; null on the first row."""
-    previous = F.lag(value).over(series_window(key, order))
-    return F.col(value) - previous, F.try_divide(F.col(value).cast("double"), previous.cast("double")) - 1
-
-
 def fill_forward_back(c: str, key, order) -> Column:
     """Attribute filled forward, then backward, within its group."""
     w = series_window(key, order)

@@ -17,7 +17,6 @@ from vitalpanel.functions import buckets
 from vitalpanel.functions.calendar import month_cos, month_sin, month_start
 from vitalpanel.functions.text import loose_key
 from vitalpanel.operators import profile
-from vitalpanel.operators.joins import broadcast_if_small
 from vitalpanel.operators.topk import top_k, top_k_per_group
 from vitalpanel.operators.windows import last_per_series as _last_per_series
 from vitalpanel.schemas import RATE, SERIES
@@ -319,5 +318,5 @@ def threshold_lookup(cohort: DataFrame, q: float = 0.25, default: float = 0.5) -
     """Each series of the cohort with its specialty's q-quantile threshold, else ``default``."""
     thresholds = specialty_quantile(cohort, q)
     series = cohort.select(*SERIES).distinct()
-    return series.join(broadcast_if_small(thresholds), SPECIALTY, "left").select(
+    return series.join(thresholds, SPECIALTY, "left").select(
         *SERIES, F.coalesce(F.col("quantile"), F.lit(default)).alias("limiar_usado"))

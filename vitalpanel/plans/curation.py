@@ -44,27 +44,29 @@ def ingestion_literal(ingestion_date: dt.date | None):
     return F.lit(ingestion_date or dt.date.today()).cast("date")
 
 
-def latest_facilities(estabelecimento: DataFrame) -> DataFrame:
+def latest_facilities(estabelecimento: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per (facility, period): the delivery with the latest load time."""
     return first_by_order(
         estabelecimento.where(F.col("CO_UNIDADE").isNotNull() & F.col(PERIOD).isNotNull()),
         keys=["CO_UNIDADE", PERIOD],
         order=[F.col("DT_CARGA")] + [F.col(c) for c in FACILITY_COLUMNS],
-        keep=FACILITY_COLUMNS,
+        keep=[*FACILITY_COLUMNS, *extra],
         last=True,
     )
 
 
-def state_facilities(estabelecimento: DataFrame, municipio: DataFrame, state: int = DEFAULT_STATE,
-                     periods: Sequence[str] | None = None) -> DataFrame:
+def state_facilities(estabelecimento: DataFrame, municipio: DataFrame, state: int | None = DEFAULT_STATE,
+                     periods: Sequence[str] | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """The state's facilities per period with their city's name and state letters.
 
-    The managing-state code is read as a number, so '35.0' counts and junk never does.
+    The managing-state code is read as a number, so '35.0' counts and junk never does. Without a
+    state, facilities of any count. ``extra`` names further facility columns to keep.
     """
-    require_columns(estabelecimento, ["CO_UNIDADE", PERIOD, "DT_CARGA"] + FACILITY_COLUMNS, "estabelecimento")
+    require_columns(estabelecimento, ["CO_UNIDADE", PERIOD, "DT_CARGA", *FACILITY_COLUMNS, *extra], "estabelecimento")
     require_columns(municipio, ["CO_MUNICIPIO", "NO_MUNICIPIO", "CO_SIGLA_ESTADO", PERIOD], "municipio")
-    facilities = latest_facilities(in_periods(estabelecimento, periods))
-    facilities = facilities.where(to_number("CO_ESTADO_GESTOR") == F.lit(float(state)))
+    facilities = latest_facilities(in_periods(estabelecimento, periods), extra)
+    if state is not None:
+        facilities = facilities.where(to_number("CO_ESTADO_GESTOR") == F.lit(float(state)))
     cities = (
         in_periods(municipio, periods)
         .select("CO_MUNICIPIO", "NO_MUNICIPIO", "CO_SIGLA_ESTADO", F.col(PERIOD).alias("__period"))
@@ -78,12 +80,12 @@ def state_facilities(estabelecimento: DataFrame, municipio: DataFrame, state: in
 
 
 def assignment_dimensions(estabelecimento: DataFrame, municipio: DataFrame, atividade_profissional: DataFrame,
-                          profissional: DataFrame, state: int = DEFAULT_STATE,
-                          periods: Sequence[str] | None = None) -> dict:
+                          profissional: DataFrame, state: int | None = DEFAULT_STATE,
+                          periods: Sequence[str] | None = None, extra: Sequence[str] = ()) -> dict:
     """The state's facilities, the occupations and the professionals (smallest non-null name)."""
     require_columns(atividade_profissional, ["CO_CBO", "DS_ATIVIDADE_PROFISSIONAL"], "atividade_profissional")
     require_columns(profissional, ["CO_PROFISSIONAL_SUS", "NO_PROFISSIONAL", PERIOD], "profissional")
-    facilities = state_facilities(estabelecimento, municipio, state, periods)
+    facilities = state_facilities(estabelecimento, municipio, state, periods, extra)
     facilities = facilities.withColumnRenamed("CO_UNIDADE", "__unit").withColumnRenamed(PERIOD, "__fperiod")
     occupations = (
         atividade_profissional.where(F.col("CO_CBO").isNotNull())
