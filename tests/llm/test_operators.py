@@ -142,3 +142,13 @@ def test_pipeline_keeps_the_columns_and_one_of_each_group(spark, odd_docs):
         docs = step(spark, docs, folder)
         assert docs.columns == odd_docs.columns
     assert {r.doc_id for r in docs.collect()} == {0}
+
+
+@pytest.mark.parametrize("piece", ["a" * 5_000, "ab" * 3_000, "=" * 3_001, "\u00e9" * 2_500, "qzjxkvbw" * 700, "thequickbrownfox" * 300])
+def test_long_pieces_are_encoded_as_by_the_library(piece):
+    tokens = tokenization.parse_ranks(queries.bpe_ranks())
+    library = tiktoken.Encoding("library", pat_str=tokenization.SPLIT_PATTERN, special_tokens={},
+                                mergeable_ranks={token: rank for rank, token in enumerate(tokens)})
+    ids = list(tokenization.Transducer(tokens).stream(piece.encode()))
+    assert ids == library.encode_ordinary(piece)
+    assert "".join(tokenization.decode_stream(tokens, ids, chunk=7)) == piece
