@@ -12,7 +12,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the node's smallest neighbour."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -22,6 +22,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node leads to one other at most and none leads on from there."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("out")))).alias("end")).select("end.*")
+    leads = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return leads.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("least") == 0))).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``a``, ``b`` (longs, any direction): each ``node`` that has an edge and the smallest node it reaches.
 
@@ -29,11 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     current = stage(edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    seen = None
-    while True:
-        mark = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if mark == seen:
-            own = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(own)
-        seen = mark
+    while not _all_stars(current):
         current = stage(_small_star(_large_star(current)), "edges")
+    own = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(own)

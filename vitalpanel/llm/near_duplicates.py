@@ -127,19 +127,27 @@ def _split(count: Column, side: str) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64("class", F.lit(side)), blocks).cast("int"), blocks
 
 
-def missing_links(near: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within clusters of near classes that comparing with first classes left in several groups."""
-    members = (connected_components(near).withColumnRenamed("component", "cluster")
-               .join(connected_components(links), "node", "left")
-               .select(F.col("node").alias("class"), "cluster", F.coalesce("component", "node").alias("group")))
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of different groups (``node``, ``component``) in place of pairs of classes; a class without links is a group."""
+    for side in ("a", "b"):
+        named = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+        pairs = pairs.join(named, side, "left")
+    return pairs.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).where(F.col("a") != F.col("b"))
+
+
+def missing_links(near: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups with a link between them, in clusters of near classes that comparing with first classes left in several groups."""
+    clusters = connected_components(_between_groups(near, linked)).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
+    members = (clusters.join(linked.select(F.col("node").alias("class"), F.col("component").alias("group")), "group", "left")
+               .select(F.coalesce("class", "group").alias("class"), "cluster", "group"))
     groups = members.groupBy("cluster", "group").count()
     largest = groups.groupBy("cluster").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"), F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("outside")).where(F.col("outside") > 0)
+        (F.sum("count") - F.max("count")).alias("outside"))
     rows = stage(members.join(largest, "cluster").join(sets, "class"), "cluster-members")
     block, blocks = _split(F.col("members"), "member")
     query, queries = _split(F.col("outside"), "query")
-    own = ["class", "cluster", "group", "shingles"]
+    own = ["cluster", "group", "shingles"]
     sides = rows.select(*own, F.lit(False).alias("asks"), block.alias("block"), F.explode(F.sequence(F.lit(0), queries - 1)).alias("query"))
     sides = sides.unionByName(rows.where(F.col("group") != F.col("largest")).select(
         *own, F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), query.alias("query")))
@@ -152,17 +160,16 @@ def missing_links(near: DataFrame, links: DataFrame, sets: DataFrame, percent: i
         values = np.concatenate(known["shingles"].to_list())
         order = np.argsort(values, kind="stable")
         values, owners = values[order], np.repeat(np.arange(len(known)), sizes)[order]
-        classes, group_of = known["class"].to_numpy(), known["group"].to_numpy()
-        found = []
-        for own, group, shingles in zip(asking["class"], asking["group"], asking["shingles"]):
+        group_of = known["group"].to_numpy()
+        found = set()
+        for group, shingles in zip(asking["group"], asking["shingles"]):
             low, high = np.searchsorted(values, shingles, "left"), np.searchsorted(values, shingles, "right")
             shared = np.zeros(len(known), np.int64)
             for start, end in zip(low[low < high], high[low < high]):
                 shared[owners[start:end]] += 1
             linked = (100 * shared >= percent * (sizes + len(shingles) - shared)) & (group_of != group)
-            _, at = np.unique(group_of[linked], return_index=True)
-            found += [(own, other) for other in classes[linked][at]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            found.update((group, other) for other in np.unique(group_of[linked]))
+        return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
     return sides.groupBy("cluster", "block", "query").applyInPandas(compare, "a long, b long")
 
@@ -187,11 +194,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stage(full_sets(docs, classes.select("class", "content").join(paired, "class"), text_col, words), "shingle-sets")
     verified = stage(_with_similarity(pairs, sets).where(F.col("shared") >= near * F.col("all")), "verified-pairs")
     links = verified.where(100 * F.col("shared") >= percent * F.col("all")).select("a", "b")
-    links = stage(links.unionByName(missing_links(verified.select("a", "b"), links, sets, percent)), "links")
-    groups = (classes.select("class", "set_key", "smallest")
-              .join(connected_components(links).withColumnRenamed("node", "class"), "class", "left")
+    linked = connected_components(links)
+    merged = connected_components(missing_links(verified.select("a", "b"), linked, sets, percent))
+    groups = (classes.select("class", "set_key", "smallest").join(linked.withColumnRenamed("node", "class"), "class", "left")
               .withColumn("group", F.coalesce("component", "class")))
-    smallest = groups.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    least = (groups.groupBy("group").agg(F.min("smallest").alias("smallest"))
+             .join(merged.select(F.col("node").alias("group"), F.col("component").alias("whole")), "group", "left")
+             .withColumn("whole", F.coalesce("whole", "group")))
+    smallest = least.join(least.groupBy("whole").agg(F.min("smallest").alias("component_id")), "whole").select("group", "component_id")
     named = groups.join(smallest, "group").select("set_key", "component_id")
     return (sketches.join(named, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
