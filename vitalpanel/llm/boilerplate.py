@@ -17,6 +17,8 @@ MIN_SITES = 10
 SKETCH_LOG_SIZE = 10
 #: Five standard errors of a sketch with 2**10 registers.
 NEAR = 0.17
+#: Tasks over which the rows of a very common line are dealt.
+PARTS = 16
 
 
 def line_hash(line: Column) -> Column:
@@ -25,15 +27,22 @@ def line_hash(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _rows_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` lines, matched by line and ``part`` so that no line's rows meet in one task."""
+    parts = wanted.select("line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    return lines.join(parts, ["line", "part"])
+
+
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """From ``line`` (a hash) and ``site``: the lines on ``min_sites`` sites or more. A null site is one site."""
-    named = lines.select("line", F.coalesce(F.col("site").cast("string"), F.lit("")).alias("site"))
+    """From ``line`` (a hash), ``site`` and ``part`` (0 to ``PARTS`` - 1, whatever spreads a line's rows): the lines on
+    ``min_sites`` sites or more. A null site is one site."""
+    named = lines.select("line", F.coalesce(F.col("site").cast("string"), F.lit("")).alias("site"), "part")
     often = named.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
-    sketched = (named.join(often, "line").groupBy("line")
-                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG_SIZE)).alias("sites")))
+    sketched = (_rows_of(named, often).groupBy("line", "part").agg(F.hll_sketch_agg("site", SKETCH_LOG_SIZE).alias("sketch"))
+                .groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites")))
     spread = stage(sketched.where(F.col("sites") >= min_sites * (1 - NEAR)), "line-spread")
     sure = F.col("sites") > min_sites * (1 + NEAR)
-    counted = (named.join(spread.where(~sure).select("line"), "line").distinct()
+    counted = (_rows_of(named, spread.where(~sure).select("line")).distinct().select("line", "site").distinct()
                .groupBy("line").count().where(F.col("count") >= min_sites).select("line"))
     return spread.where(sure).select("line").unionByName(counted)
 
@@ -48,7 +57,8 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hashes = F.array_compact(F.transform(F.split(text_col, "\n", -1), line_hash))
     lines = stage(docs.select(key.alias("key"), F.col(site_col).alias("site"),
                               F.explode(F.array_distinct(hashes)).alias("line")), "lines")
-    shared = stage(shared_lines(lines, min_sites), "shared-lines")
+    part = F.pmod(F.xxhash64("key"), F.lit(PARTS)).cast("int").alias("part")
+    shared = stage(shared_lines(lines.select("line", "site", part), min_sites), "shared-lines")
     marked = stage(lines.join(shared, "line").groupBy("key").agg(F.collect_set("line").alias("shared")), "marked-documents")
     names = docs.columns
     row = docs.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("row"), key.alias("key"))
