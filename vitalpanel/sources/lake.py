@@ -100,9 +100,17 @@ def write_year_month(df: DataFrame, base: str, year_col: str = "YYYY", month_col
         df.where((F.col(year_col) == year) & (F.col(month_col) == month)).write.mode("overwrite").parquet(f"{base}/{year}/{month}")
 
 
-def write_month_partitions(df: DataFrame, path: str, year_col: str = "YYYY", month_col: str = "MM") -> None:
-    """One table partitioned by year and month, replacing only the months present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(year_col, month_col).parquet(path))
+def write_month_partitions(df: DataFrame, path: str, year_col: str = "YYYY", month_col: str = "MM",
+                           processed: Iterable[tuple[int, str]] = ()) -> None:
+    """One table partitioned by year and month: replace the months present in ``df``, empty those of ``processed`` that it lacks."""
+    written = Observation()
+    (df.observe(written, F.collect_set(F.struct(year_col, month_col)).alias("months"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(year_col, month_col).parquet(path))
+    spark = df.sparkSession
+    held = {tuple(row) for row in read_table(spark, path, df.schema).select(year_col, month_col).distinct().collect()}
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name not in (year_col, month_col)]))
+    for year, month in (held & set(processed)) - {tuple(month) for month in written.get["months"]}:
+        nothing.write.mode("overwrite").parquet(f"{path}/{year_col}={year}/{month_col}={month}")
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -16,7 +16,6 @@ the same content: no row is lost or written twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +23,13 @@ from pyspark.sql import functions as F
 from vitalpanel import schemas
 from vitalpanel.plans import curation, panel
 from vitalpanel.plans.population import build_population
-from vitalpanel.session import checkpoint_dir
 from vitalpanel.sources import lake
 from vitalpanel.sources.raw import RawTables, as_text
+from vitalpanel.sources.staging import stage
 
 PERIOD = curation.PERIOD
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PANEL_GROUP = ["CO_MUNICIPIO_SEM_DIGITO", "DS_ATIVIDADE_PROFISSIONAL", "YYYY", "MM"]
 
 
@@ -47,12 +48,6 @@ def raw_assignment_stream(spark: SparkSession, source_dir: str, glob: str | None
     return as_text(stream.parquet(source_dir))
 
 
-def _staged(df: DataFrame, name: str) -> DataFrame:
-    path = f"{checkpoint_dir(df.sparkSession)}/vitalpanel-stage/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return lake.read_table(spark, path, schema) if lake.table_exists(spark, path) else None
 
@@ -60,14 +55,14 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
 def upsert_assignments(batch: DataFrame, dims: dict, table_path: str, ingestion_date: dt.date | None) -> DataFrame:
     """Replace the touched keys of the batch's periods in the curated table; returns the new rows."""
     spark = batch.sparkSession
-    fresh = _staged(curation.attach_dimensions(batch, dims, ingestion_date), "assignments-batch")
+    fresh = stage(curation.attach_dimensions(batch, dims, ingestion_date), "assignments-batch")
     periods = [r[0] for r in batch.select(PERIOD).distinct().collect()]
     current = _existing(spark, table_path, schemas.ASSIGNMENTS)
     if current is not None:
         touched = batch.select(F.concat_ws("_", "CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO").alias("SK_REGISTRO"),
                                F.col(PERIOD).alias("YYYYMM"))
         kept = current.where(F.col("YYYYMM").isin(periods)).join(touched, ["SK_REGISTRO", "YYYYMM"], "left_anti")
-        merged = _staged(kept.unionByName(fresh), "assignments-merged")
+        merged = stage(kept.unionByName(fresh), "assignments-merged")
     else:
         merged = fresh
     lake.write_periods(merged, table_path)
@@ -92,7 +87,7 @@ def upsert_panel(fresh: DataFrame, assignments_path: str, population: DataFrame,
         F.col("CO_MUNICIPIO").try_cast("bigint").alias("CO_MUNICIPIO_SEM_DIGITO"), "DS_ATIVIDADE_PROFISSIONAL",
         F.substring("YYYYMM", 1, 4).try_cast("int").alias("YYYY"), F.substring("YYYYMM", 5, 2).alias("MM"),
     ).distinct()
-    touched = _staged(touched, "panel-touched")
+    touched = stage(touched, "panel-touched")
     periods = [r[0] for r in fresh.select("YYYYMM").distinct().collect()]
     assignments = lake.read_table(spark, assignments_path, schemas.ASSIGNMENTS).where(F.col("YYYYMM").isin(periods))
     recomputed = _null_safe(panel.density_panel(assignments, population, ingestion_date), touched, "left_semi")
@@ -103,10 +98,10 @@ def upsert_panel(fresh: DataFrame, assignments_path: str, population: DataFrame,
         for y, m in months:
             in_months = in_months | ((F.col("YYYY") == y) & (F.col("MM") == m))
         kept = _null_safe(current.where(in_months), touched, "left_anti")
-        merged = _staged(kept.unionByName(recomputed.select(*current.columns)), "panel-merged")
+        merged = stage(kept.unionByName(recomputed.select(*current.columns)), "panel-merged")
     else:
-        merged = _staged(recomputed, "panel-merged")
-    lake.write_month_partitions(merged.select(*[f.name for f in schemas.DENSITY_PANEL.fields]), panel_path)
+        merged = stage(recomputed, "panel-merged")
+    lake.write_month_partitions(merged.select(*[f.name for f in schemas.DENSITY_PANEL.fields]), panel_path, processed=months)
 
 
 def start_assignment_stream(spark: SparkSession, raw_dir: str, source_dir: str, assignments_path: str,
@@ -120,8 +115,8 @@ def start_assignment_stream(spark: SparkSession, raw_dir: str, source_dir: str,
     raw = RawTables(spark, raw_dir)
     dims = curation.assignment_dimensions(raw.estabelecimento, raw.municipio, raw.atividade_profissional,
                                           raw.profissional, state)
-    dims = {name: _staged(df, f"dims-{name}") for name, df in dims.items()}
-    population = _staged(build_population(raw.populacao_anual), "population") if panel_path else None
+    dims = {name: stage(df, f"dims-{name}") for name, df in dims.items()}
+    population = stage(build_population(raw.populacao_anual), "population") if panel_path else None
 
     facts = curation.assignment_facts(raw_assignment_stream(spark, source_dir, glob, max_files_per_trigger), dims)
     order = curation.winner_order()
@@ -132,14 +127,20 @@ def start_assignment_stream(spark: SparkSession, raw_dir: str, source_dir: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = _staged(batch, f"winners-{batch_id}")
+        batch = stage(batch, f"winners-{batch_id}")
         fresh = upsert_assignments(batch, dims, assignments_path, ingestion_date)
         if panel_path:
             upsert_panel(fresh, assignments_path, population, panel_path, ingestion_date)
 
     writer = winners.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # The state holds every assignment key seen, so it is kept on disk. A query takes its settings when it starts.
+    configured = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, configured)
 
 
 def run_assignment_stream(spark: SparkSession, raw_dir: str, source_dir: str, assignments_path: str,
