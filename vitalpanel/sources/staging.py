@@ -16,10 +16,16 @@ from vitalpanel.session import checkpoint_dir
 _staged: list[str] = []
 
 
+def staging_path(spark: SparkSession, name: str) -> str:
+    """A fresh path under the checkpoint folder, deleted by ``release_staged``."""
+    path = f"{checkpoint_dir(spark)}/vitalpanel-stage/{name}-{uuid.uuid4().hex}"
+    _staged.append(path)
+    return path
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and read it back."""
-    path = f"{checkpoint_dir(df.sparkSession)}/vitalpanel-stage/{name}-{uuid.uuid4().hex}"
-    _staged.append(path)
+    path = staging_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
