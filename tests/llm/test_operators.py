@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 import tiktoken
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from vitalpanel.llm import (boilerplate, decontamination, language_id, language_model, near_duplicates, quality_classifier,
@@ -43,6 +44,8 @@ def test_one_result_per_row(spark, odd_docs, no_docs, name):
 
 
 def test_quality_classifier_on_odd_rows(spark, odd_docs):
+    """Also in a session that has observed a query, which can no longer be sent to executors."""
+    odd_docs.observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
     got = quality_classifier.score_quality(odd_docs, labels(spark)).collect()
     assert len(got) == odd_docs.count() and all(0 <= r.score <= 1 for r in got)
 

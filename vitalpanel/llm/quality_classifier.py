@@ -17,10 +17,12 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalpanel.sources.staging import stage
+from vitalpanel.sources.staging import stage, staging_path
 
 FEATURES = 1 << 17
 LABELLED_SAMPLE = 20_000
+#: Tasks over which the documents of a very large host are dealt.
+PARTS = 8
 
 
 def word_features(docs: DataFrame, text_col: str) -> DataFrame:
@@ -40,8 +42,12 @@ def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_
     chosen = (labels.where(F.col("id").isNotNull() & F.col("good").isNotNull()).dropDuplicates(["id"])
               .orderBy(F.xxhash64("id"), "id").limit(sample))
     rows = stage(word_features(docs.join(F.broadcast(chosen), "id"), "text").select(F.col("good").cast("double"), "features"), "labelled")
-    return LogisticRegression(labelCol="good", regParam=0.0005, maxIter=40, standardization=False,
+    model = LogisticRegression(labelCol="good", regParam=0.0005, maxIter=40, standardization=False,
                               upperBoundsOnCoefficients=Matrices.dense(1, FEATURES, [0.0] * FEATURES)).fit(rows)
+    # A fitted model holds its training summary and with it the session, which cannot always be sent to executors; a loaded one does not.
+    path = staging_path(rows.sparkSession, "classifier")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def _shrunk(scores: DataFrame, keys: list[str], prior: str, out: str) -> DataFrame:
@@ -56,7 +62,9 @@ def _shrunk(scores: DataFrame, keys: list[str], prior: str, out: str) -> DataFra
         F.col("seen") - F.col("chance_part"), F.lit(1e-9)) - 1)).alias("strength")).first()
     weight = F.lit(strength["strength"] if strength["strength"] is not None else 1.0)
     left_out = (F.col("good") - F.col("chance") + weight * F.col(prior)) / (F.col("size") - 1 + weight)
-    return scores.join(groups.select(*keys, "size", "good"), keys).withColumn(out, left_out).drop("size", "good")
+    parts = groups.select(*keys, "size", "good", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    dealt = scores.withColumn("part", F.pmod(F.xxhash64("id", "chance"), F.lit(PARTS)).cast("int"))
+    return dealt.join(parts, [*keys, "part"]).withColumn(out, left_out).drop("size", "good", "part")
 
 
 def _log_odds(share: Column) -> Column:
