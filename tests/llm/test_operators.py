@@ -1,6 +1,7 @@
 """Every corpus operator on odd rows, and against brute force, an exact library or a law it must obey."""
 
 import os
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -83,6 +84,21 @@ def test_links_that_no_first_document_shares(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs, words=2).collect()} == {0}
 
 
+def test_copies_among_unrelated_texts_that_share_bands(spark):
+    """Many short texts over few words agree on whole bands by chance; each still finds its copy."""
+    draw = random.Random(3)
+    texts = []
+    for _ in range(400):
+        words = draw.sample(range(120), 80)
+        texts += [" ".join(f"w{w}" for w in some) for some in (words[:75], words[5:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, words=1).collect()}
+    sets = [set(text.split()) for text in texts]
+    apart = [(a, b) for a, b in combinations(range(len(texts)), 2)
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and got[a] != got[b]]
+    assert apart == []
+
+
 def test_contamination_equals_brute_force(spark):
     item = [f"b{i}" for i in range(20)]
     docs = {0: ["x", *item[2:15], "y"], 1: item[:12], 2: ["q", "b3", "short", "item", "z"], 3: item * 2, 4: ["n"] * 300 + item[:13]}

@@ -5,11 +5,13 @@ to exponentially spaced levels. Registers of a union are the register-wise maxim
 sets agree on a register about as often as their similarity. Documents that agree on a whole band of
 registers are compared with the first of the band's documents: their similarity is estimated from all
 registers by maximum likelihood and, unless clearly too low, verified on the full shingle sets.
+Documents that are not linked to it are compared with new first ones, more of them in every round, until
+those left in a band all lie near one document.
 
-A band's documents can be linked to each other though not to its first one. Similarity distance obeys
-the triangle inequality, so both ends of such a link lie near the first document. Clusters of near
-documents that fall into several groups are therefore compared once more, the documents outside the
-largest group against all, in blocks of bounded size.
+A band's documents can be linked to each other though not to the same first one. Similarity distance obeys
+the triangle inequality, so when one end of such a link is linked to a first document, the other end lies
+near that document. Clusters of near documents that fall into several groups are therefore compared once
+more, the documents outside the largest group against all, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -79,12 +81,30 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, words: int) ->
                        F.col(text_col).alias("text")).mapInArrow(run, schema)
 
 
-def candidate_pairs(classes: DataFrame, near: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of a class and the first class of a band it shares, unless estimated well below ``near``."""
+def shared_bands(classes: DataFrame) -> DataFrame:
+    """Each ``class`` in every band (``band``, ``value``) that it shares with others. ``home``, a class near it, is not known yet."""
     bands = classes.select("class", F.posexplode("registers").alias("band", "value"))
-    first = (bands.groupBy("band", "value").agg(F.min("class").alias("b"), F.count("*").alias("size"))
-             .where(F.col("size") > 1).drop("size"))
-    pairs = bands.join(first, ["band", "value"]).where(F.col("class") != F.col("b")).select(F.col("class").alias("a"), "b").distinct()
+    often = bands.groupBy("band", "value").count().where(F.col("count") > 1).drop("count")
+    return bands.join(often, ["band", "value"]).withColumn("home", F.lit(None).cast("long"))
+
+
+def first_classes(left: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` classes (``first``) of every band, with which its other classes are compared next.
+
+    Classes with the same home belong to one cluster. Those of a band's most common home need not come first, and a band
+    that has no others is done.
+    """
+    cells = (left.groupBy("band", "value", "home", F.pmod(F.xxhash64("class"), F.lit(most)).alias("part"))
+             .agg(F.min("class").alias("first"), F.count("*").alias("size")))
+    homes = cells.groupBy("band", "value", "home").agg(F.sum("size").alias("size"))
+    common = (homes.groupBy("band", "value").agg(F.max(F.when(F.col("home").isNotNull(), F.struct("size", "home")))["home"].alias("common"),
+                                                 F.sum("size").alias("classes")).where(F.col("classes") > 1))
+    return (cells.join(common, ["band", "value"]).where(F.col("home").isNull() | (F.col("home") != F.col("common")))
+            .groupBy("band", "value", "part").agg(F.min("first").alias("first")).drop("part"))
+
+
+def likely_near(pairs: DataFrame, classes: DataFrame, near: float) -> DataFrame:
+    """The pairs of classes (``a``, ``b``) without those whose similarity is estimated well below ``near``."""
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("registers").alias(f"{side}_registers"),
                                           F.col("n_shingles").alias(f"{side}_size")), side)
@@ -121,6 +141,34 @@ def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "shared", (F.col("total") - F.col("shared")).alias("all")))
 
 
+def near_pairs(docs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of near classes (``a``, ``b``) with the sizes of their intersection and union, and the shingle sets of compared classes.
+
+    A class leaves a band when it was first there or is linked to a first one.
+    """
+    near = 2 * percent / 100 - 1
+    left, most = stage(shared_bands(classes), "bands"), 1
+    firsts = stage(first_classes(left, most), "first-classes")
+    found = sets = None
+    while found is None or not firsts.isEmpty():
+        met = left.join(firsts, ["band", "value"]).withColumns({"a": F.greatest("class", "first"), "b": F.least("class", "first")})
+        pairs = stage(likely_near(met.where(F.col("a") != F.col("b")).select("a", "b").distinct(), classes, near), "pairs")
+        wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+        if sets is not None:
+            wanted = wanted.join(sets, "class", "left_anti")
+        new = stage(full_sets(docs, classes.select("class", "content").join(wanted, "class"), text_col, words), "shingle-sets")
+        sets = new if sets is None else sets.unionByName(new)
+        verified = stage(_with_similarity(pairs, sets).where(F.col("shared") >= near * F.col("all")), "verified-pairs")
+        found = verified if found is None else found.unionByName(verified)
+        linked = F.coalesce(100 * F.col("shared") >= percent * F.col("all"), F.col("a") == F.col("b"))
+        left = stage(met.join(verified, ["a", "b"], "left").groupBy("band", "value", "class").agg(
+            F.coalesce(F.min("home"), F.min(F.when(F.col("shared").isNotNull(), F.col("first")))).alias("home"),
+            F.max(linked).alias("linked")).where(~F.col("linked")).drop("linked"), "bands")
+        most *= 4
+        firsts = stage(first_classes(left, most), "first-classes")
+    return found, sets
+
+
 def _split(count: Column, side: str) -> tuple[Column, Column]:
     """A class's own block among those that ``count`` classes fill, and the number of blocks."""
     blocks = F.ceil(count / BLOCK).cast("int")
@@ -183,16 +231,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and blank texts have no shingles and are linked with nothing. Rows that repeat an id share its fate if their
     texts agree. Rows with a null id are linked but never represent a group that has an id; alone, they are kept.
     """
-    near = 2 * percent / 100 - 1
     sketches = stage(sketch_documents(docs, id_col, text_col, words), "sketches")
     filled = sketches.where(F.col("n_shingles") > 0)
     classes = stage(filled.groupBy("set_key").agg(
         F.min("doc_id").alias("smallest"), F.min("content").alias("content"), F.any_value("n_shingles").alias("n_shingles"),
         F.any_value("registers").alias("registers")).withColumn("class", F.monotonically_increasing_id()), "classes")
-    pairs = stage(candidate_pairs(classes, near), "pairs")
-    paired = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    sets = stage(full_sets(docs, classes.select("class", "content").join(paired, "class"), text_col, words), "shingle-sets")
-    verified = stage(_with_similarity(pairs, sets).where(F.col("shared") >= near * F.col("all")), "verified-pairs")
+    verified, sets = near_pairs(docs, classes, text_col, words, percent)
     links = verified.where(100 * F.col("shared") >= percent * F.col("all")).select("a", "b")
     linked = connected_components(links)
     merged = connected_components(missing_links(verified.select("a", "b"), linked, sets, percent))
