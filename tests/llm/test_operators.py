@@ -109,14 +109,18 @@ def test_contamination_equals_brute_force(spark):
     assert got == {0: (13, ["7"], True), 1: (0, [], False), 2: (2, ["10"], True), 3: (40, ["7"], True), 4: (13, ["7"], False)}
 
 
-def test_secrets_link_weak_parts_only_near_an_identifier(spark):
+def test_secrets_link_weak_parts_only_near_complementary_ones(spark):
     """The credentials below are made up for this test."""
     key, access = "aB3" + "xY7z" * 9 + "Q", "AKIA" + "TESTTESTTEST"
     docs = spark.createDataFrame([(0, f"id {access} key {key} at s3.amazonaws.com"), (1, f"key {key} at s3.amazonaws.com"),
-                                  (2, f"id {access}" + " far" * 500 + f" {key}"), (3, "é token: 'abcdefgh' token=short")], "doc_id long, text string")
+                                  (2, f"id {access}" + " far" * 500 + f" {key}"), (3, "é token: 'abcdefgh' token=short"),
+                                  (4, f"key {key} and {key}"), (5, "secret=abcdefgh at s3.amazonaws.com"),
+                                  (6, f"key {key}" + " far" * 500 + " s3.amazonaws.com")], "doc_id long, text string")
     got = {r.doc_id: r for r in secret_scan.find_secrets(docs).select(
         "doc_id", secret_scan.span_list(F.col("base")).alias("base"), secret_scan.span_list(F.col("linked")).alias("linked")).collect()}
-    assert got[0].linked.startswith("linked_key:24:64,linked_endpoint:68:") and not got[1].linked and not got[2].linked
+    assert got[0].linked.startswith("linked_key:24:64,linked_endpoint:68:") and not got[2].linked
+    assert got[1].linked == "linked_key:4:44,linked_endpoint:48:64" and got[5].linked == "linked_endpoint:19:35"
+    assert not got[4].linked and not got[6].linked
     assert got[3].base == "assign:2:18"
 
 

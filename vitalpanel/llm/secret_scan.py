@@ -3,8 +3,8 @@
 Certain findings are assignments to a secret's name, access identifiers and long hexadecimal strings.
 A credential in several parts (an access identifier, a key and the endpoint they open) can have parts
 that prove nothing alone: a bare random-looking string or a service address. Those weak parts are
-joined by interval with access identifiers in the same scope, a stretch of text, and reported only when
-an identifier and a complementary part are both there.
+joined by interval with all parts in the same scope, a stretch of text, and reported only when one that
+plays another role in a credential (identifier, secret or endpoint) is there too.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ BARE_KEY = r"((?<![A-Za-z0-9+/=_.-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z
 ENDPOINT = r"((?<![A-Za-z0-9.-])(?:[a-z0-9-]{1,63}\.){1,8}amazonaws\.com)"
 BASE_KINDS = ("assign", "access", "hex")
 KIND_ORDER = {"assign": 0, "access": 1, "hex": 2, "linked_key": 3, "linked_endpoint": 4}
+#: What each kind is in a credential, in the order of ``KIND_ORDER``.
+ROLES = ("secret", "identifier", "secret", "secret", "endpoint")
 SCOPE = 400
 
 
@@ -52,18 +54,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per document: ``doc_id``, ``base`` and ``linked``, arrays of (start, rank, end) spans.
 
     ``rank`` numbers the kinds as in ``KIND_ORDER``. ``linked`` holds weak parts within ``scope`` characters of
-    an access identifier. A null or empty text has no spans. Rows that repeat an id are told apart.
+    a part with another role. A null or empty text has no spans. Rows that repeat an id are told apart.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    has_access = text.rlike(ACCESS)
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     spans = stage(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
         F.array_sort(F.concat(find_all(text, ASSIGN, "assign", 2, 8), find_all(text, ACCESS, "access"),
                               find_all(text, HEX, "hex"))).alias("base"),
-        F.when(has_access, F.array_sort(F.concat(find_all(text, BARE_KEY, "linked_key"),
-                                                 find_all(text, ENDPOINT, "linked_endpoint"))))
-        .otherwise(nothing).alias("weak"),
+        F.concat(find_all(text, BARE_KEY, "linked_key"), find_all(text, ENDPOINT, "linked_endpoint")).alias("weak"),
     ), "secret-spans")
     linked = link_parts(spans, scope).groupBy("row").agg(F.array_sort(F.collect_set("part")).alias("linked"))
     return (spans.join(linked, "row", "left")
@@ -71,22 +70,21 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def link_parts(spans: DataFrame, scope: int) -> DataFrame:
-    """Weak parts with an access identifier within ``scope`` characters, by an interval join.
+    """Weak parts with a part of another role within ``scope`` characters, by an interval join.
 
     Both sides are cut into bins as wide as the scope, so a part meets only its own and the two next bins.
-    Parts inside a certain finding are no candidates.
+    Weak parts inside a certain finding are left out.
     """
-    def bins(part: str) -> Column:
-        return F.floor(F.col(f"{part}.start") / scope).cast("int")
-
-    identifiers = (spans.select("row", F.explode(F.filter("base", lambda s: s["rank"] == KIND_ORDER["access"])).alias("anchor"))
-                   .select("row", "anchor", F.explode(F.array(bins("anchor") - 1, bins("anchor"), bins("anchor") + 1)).alias("bin")))
-    weak = (spans.where(F.size("weak") > 0)
-            .select("row", F.explode(F.filter("weak", lambda w: ~F.exists(
-                "base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))).alias("part"))
-            .withColumn("bin", bins("part")))
-    near = F.abs(F.col("part.start") - F.col("anchor.start")) <= scope
-    return weak.join(identifiers, ["row", "bin"]).where(near).select("row", "part")
+    def role(part: str) -> Column:
+        return F.get(F.array(*[F.lit(name) for name in ROLES]), F.col(f"{part}.rank"))
+
+    apart = F.filter("weak", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
+    parts = (spans.where(F.size("weak") > 0).select("row", F.explode(F.concat("base", apart)).alias("part"))
+             .withColumn("bin", F.floor(F.col("part.start") / scope).cast("int")))
+    others = parts.select("row", F.col("part").alias("other"), F.explode(F.array(*[F.col("bin") + step for step in (-1, 0, 1)])).alias("bin"))
+    weak = parts.where(F.col("part.rank") >= KIND_ORDER["linked_key"])
+    near = F.abs(F.col("part.start") - F.col("other.start")) <= scope
+    return weak.join(others, ["row", "bin"]).where(near & (role("part") != role("other"))).select("row", "part")
 
 
 def span_list(spans: Column) -> Column:
