@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalpanel.llm import (boilerplate, decontamination, language_id, language_model, near_duplicates, quality_classifier,
-                            quality_rules, secret_scan, sharding, tokenization)
+                            quality_rules, resampling, secret_scan, sharding, tokenization, vector_search)
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -102,3 +102,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", (fold(5) == 0).alias("held_out"))
     model = language_id.train_language_model(docs.where(~F.col("held_out")))
     return language_id.identify_languages(docs.drop("lang"), model)
+
+
+def draw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much their wording resembles the benchmark's; rank is null for the others."""
+    drawn = resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector, by whole-numbered inner product."""
+    return vector_search.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
