@@ -3,15 +3,15 @@
 A document's shingles draw exponential values per register; the register keeps the smallest, truncated
 to exponentially spaced levels. Registers of a union are the register-wise maxima of its parts, and two
 sets agree on a register about as often as their similarity. Documents that agree on a whole band of
-registers are compared with the first of the band's documents: their similarity is estimated from all
-registers by maximum likelihood and, unless clearly too low, verified on the full shingle sets.
-Documents that are not linked to it are compared with new first ones, more of them in every round, until
-those left in a band all lie near one document.
-
-A band's documents can be linked to each other though not to the same first one. Similarity distance obeys
-the triangle inequality, so when one end of such a link is linked to a first document, the other end lies
-near that document. Clusters of near documents that fall into several groups are therefore compared once
-more, the documents outside the largest group against all, in blocks of bounded size.
+registers are compared with one of them, the one that agrees with most others anywhere, which for copies with
+edits of their own is the text they were made from: similarity is estimated from all registers by maximum
+likelihood and, unless clearly too low, verified on the full shingle sets.
+
+Two linked documents of a band are then in one of two positions. Either both are near the band's first document;
+clusters of near documents that fall into several groups are compared once more, the documents outside the largest
+group against all, in blocks of bounded size. Or one of them is a stranger to the first document, having met it by
+chance or through a passage that many share. Of two linked sets, each holds one of any fifth of the other's shingles,
+so strangers look for partners by their rarest ones alone, which a shared passage never provides.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalpanel.llm.components import connected_components
@@ -82,25 +82,14 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, words: int) ->
 
 
 def shared_bands(classes: DataFrame) -> DataFrame:
-    """Each ``class`` in every band (``band``, ``value``) that it shares with others. ``home``, a class near it, is not known yet."""
+    """Each ``class`` in every band (``band``, ``value``) that it shares with others, and that band's ``first`` class."""
     bands = classes.select("class", F.posexplode("registers").alias("band", "value"))
-    often = bands.groupBy("band", "value").count().where(F.col("count") > 1).drop("count")
-    return bands.join(often, ["band", "value"]).withColumn("home", F.lit(None).cast("long"))
-
-
-def first_classes(left: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` classes (``first``) of every band, with which its other classes are compared next.
-
-    Classes with the same home belong to one cluster. Those of a band's most common home need not come first, and a band
-    that has no others is done.
-    """
-    cells = (left.groupBy("band", "value", "home", F.pmod(F.xxhash64("class"), F.lit(most)).alias("part"))
-             .agg(F.min("class").alias("first"), F.count("*").alias("size")))
-    homes = cells.groupBy("band", "value", "home").agg(F.sum("size").alias("size"))
-    common = (homes.groupBy("band", "value").agg(F.max(F.when(F.col("home").isNotNull(), F.struct("size", "home")))["home"].alias("common"),
-                                                 F.sum("size").alias("classes")).where(F.col("classes") > 1))
-    return (cells.join(common, ["band", "value"]).where(F.col("home").isNull() | (F.col("home") != F.col("common")))
-            .groupBy("band", "value", "part").agg(F.min("first").alias("first")).drop("part"))
+    often = bands.groupBy("band", "value").count().where(F.col("count") > 1)
+    shared = stage(bands.join(often, ["band", "value"]), "shared-bands")
+    met = shared.groupBy("class").agg(F.sum("count").alias("met"))
+    firsts = (shared.join(met, "class").groupBy("band", "value")
+              .agg(F.max(F.struct("met", (-F.col("class")).alias("negative")))["negative"].alias("negative")))
+    return shared.join(firsts, ["band", "value"]).select("band", "value", "class", (-F.col("negative")).alias("first"))
 
 
 def likely_near(pairs: DataFrame, classes: DataFrame, near: float) -> DataFrame:
@@ -141,32 +130,43 @@ def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "shared", (F.col("total") - F.col("shared")).alias("all")))
 
 
-def near_pairs(docs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of near classes (``a``, ``b``) with the sizes of their intersection and union, and the shingle sets of compared classes.
+def partners(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that may be linked, of classes that ask (``asks``) and any others, by the rarest shingles of those that ask."""
+    size = F.size("shingles")
+    words = sets.select("class", "asks", size.alias("size"), F.explode("shingles").alias("shingle"))
+    often = words.groupBy("shingle").agg(F.count("*").alias("often"))
+    rarest = F.row_number().over(Window.partitionBy("class").orderBy("often", "shingle"))
+    asked = (words.where("asks").join(often, "shingle").withColumn("place", rarest)
+             .where((100 * (F.col("place") - 1) <= (100 - percent) * F.col("size")) & (F.col("often") > 1)))
+    others = words.select("shingle", F.col("class").alias("other"), F.col("size").alias("other_size"))
+    fits = ((100 * F.col("size") >= percent * F.col("other_size")) & (100 * F.col("other_size") >= percent * F.col("size"))
+            & (F.col("class") != F.col("other")))
+    return asked.join(others, "shingle").where(fits).select(
+        F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b")).distinct()
 
-    A class leaves a band when it was first there or is linked to a first one.
-    """
+
+def near_pairs(docs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of near classes (``a``, ``b``) with the sizes of their intersection and union, and the shingle sets of compared classes."""
     near = 2 * percent / 100 - 1
-    left, most = stage(shared_bands(classes), "bands"), 1
-    firsts = stage(first_classes(left, most), "first-classes")
-    found = sets = None
-    while found is None or not firsts.isEmpty():
-        met = left.join(firsts, ["band", "value"]).withColumns({"a": F.greatest("class", "first"), "b": F.least("class", "first")})
-        pairs = stage(likely_near(met.where(F.col("a") != F.col("b")).select("a", "b").distinct(), classes, near), "pairs")
-        wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-        if sets is not None:
-            wanted = wanted.join(sets, "class", "left_anti")
-        new = stage(full_sets(docs, classes.select("class", "content").join(wanted, "class"), text_col, words), "shingle-sets")
-        sets = new if sets is None else sets.unionByName(new)
-        verified = stage(_with_similarity(pairs, sets).where(F.col("shared") >= near * F.col("all")), "verified-pairs")
-        found = verified if found is None else found.unionByName(verified)
-        linked = F.coalesce(100 * F.col("shared") >= percent * F.col("all"), F.col("a") == F.col("b"))
-        left = stage(met.join(verified, ["a", "b"], "left").groupBy("band", "value", "class").agg(
-            F.coalesce(F.min("home"), F.min(F.when(F.col("shared").isNotNull(), F.col("first")))).alias("home"),
-            F.max(linked).alias("linked")).where(~F.col("linked")).drop("linked"), "bands")
-        most *= 4
-        firsts = stage(first_classes(left, most), "first-classes")
-    return found, sets
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return stage(full_sets(docs, classes.select("class", "content").join(wanted, "class"), text_col, words), "shingle-sets")
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+
+    bands = stage(shared_bands(classes).withColumns({"a": F.greatest("class", "first"), "b": F.least("class", "first")}), "bands")
+    pairs = stage(likely_near(bands.where("a != b").select("a", "b").distinct(), classes, near), "pairs")
+    sets = sets_of(ends(pairs))
+    verified = stage(_with_similarity(pairs, sets).where(F.col("shared") >= near * F.col("all")), "verified-pairs")
+    strangers = stage(bands.where("a != b").join(verified, ["a", "b"], "left_anti").select("band", "value", "class"), "strangers")
+    around = bands.join(strangers.select("band", "value").distinct(), ["band", "value"]).select("class").distinct()
+    asking = around.join(strangers.select("class", F.lit(True).alias("asks")).distinct(), "class", "left").na.fill(False, ["asks"])
+    more = sets_of(asking.join(sets, "class", "left_anti").select("class"))
+    sets = sets.unionByName(more)
+    found = stage(likely_near(partners(sets.join(asking, "class"), percent), classes, percent / 100), "partners")
+    linked = stage(_with_similarity(found, sets).where(100 * F.col("shared") >= percent * F.col("all")), "verified-pairs")
+    return verified.unionByName(linked), sets
 
 
 def _split(count: Column, side: str) -> tuple[Column, Column]:
@@ -212,6 +212,10 @@ def missing_links(near: DataFrame, linked: DataFrame, sets: DataFrame, percent:
         found = set()
         for group, shingles in zip(asking["group"], asking["shingles"]):
             low, high = np.searchsorted(values, shingles, "left"), np.searchsorted(values, shingles, "right")
+            rarest = np.argsort(high - low, kind="stable")[:len(shingles) * (100 - percent) // 100 + 1]
+            met = np.concatenate([owners[start:end] for start, end in zip(low[rarest], high[rarest])])
+            if (group_of[met] == group).all():
+                continue
             shared = np.zeros(len(known), np.int64)
             for start, end in zip(low[low < high], high[low < high]):
                 shared[owners[start:end]] += 1
