@@ -11,7 +11,7 @@ Two linked documents of a band are then in one of two positions. Either both are
 clusters of near documents that fall into several groups are compared once more, the documents outside the largest
 group against all, in blocks of bounded size. Or one of them is a stranger to the first document, having met it by
 chance or through a passage that many share. Of two linked sets, each holds one of any fifth of the other's shingles,
-so strangers look for partners by their rarest ones alone, which a shared passage never provides.
+so strangers look for partners by the rarest ones of both alone, which a shared passage never provides.
 """
 
 from __future__ import annotations
@@ -131,42 +131,52 @@ def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def partners(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) that may be linked, of classes that ask (``asks``) and any others, by the rarest shingles of those that ask."""
+    """Pairs (``a``, ``b``) of different clusters that may be linked, of classes that ask (``asks``) and any others.
+
+    With shingles in one order, two linked sets share one of their first ones: of those that are left when ``percent`` % of
+    a set are taken away, and one more. Shingles that few clusters have come first, and those of a single one lead nowhere.
+    """
     size = F.size("shingles")
-    words = sets.select("class", "asks", size.alias("size"), F.explode("shingles").alias("shingle"))
-    often = words.groupBy("shingle").agg(F.count("*").alias("often"))
-    rarest = F.row_number().over(Window.partitionBy("class").orderBy("often", "shingle"))
-    asked = (words.where("asks").join(often, "shingle").withColumn("place", rarest)
-             .where((100 * (F.col("place") - 1) <= (100 - percent) * F.col("size")) & (F.col("often") > 1)))
-    others = words.select("shingle", F.col("class").alias("other"), F.col("size").alias("other_size"))
+    words = sets.select("class", "cluster", "asks", size.alias("size"), F.explode("shingles").alias("shingle"))
+    often = words.groupBy("shingle", "cluster").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.count("*").alias("clusters"), F.sum("n").alias("often"))
+    place = F.row_number().over(Window.partitionBy("class").orderBy("clusters", "often", "shingle"))
+    rare = (words.join(often, "shingle").withColumn("place", place)
+            .where((100 * (F.col("place") - 1) <= (100 - percent) * F.col("size")) & (F.col("clusters") > 1)))
+    rare = stage(rare.select("class", "cluster", "asks", "size", "shingle"), "rare-shingles")
+    others = rare.select("shingle", F.col("class").alias("other"), F.col("cluster").alias("other_cluster"), F.col("size").alias("other_size"))
     fits = ((100 * F.col("size") >= percent * F.col("other_size")) & (100 * F.col("other_size") >= percent * F.col("size"))
-            & (F.col("class") != F.col("other")))
-    return asked.join(others, "shingle").where(fits).select(
+            & (F.col("cluster") != F.col("other_cluster")))
+    return rare.where("asks").join(others, "shingle").where(fits).select(
         F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b")).distinct()
 
 
-def near_pairs(docs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of near classes (``a``, ``b``) with the sizes of their intersection and union, and the shingle sets of compared classes."""
+def near_pairs(docs: DataFrame, classes: DataFrame, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Compare every band with its first class, and strangers to it with classes elsewhere.
+
+    Returns the links found (``a``, ``b``) with first classes and with others, the ``cluster`` of every class (``node``) that is
+    near another, and the shingle sets of compared classes.
+    """
     near = 2 * percent / 100 - 1
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         return stage(full_sets(docs, classes.select("class", "content").join(wanted, "class"), text_col, words), "shingle-sets")
 
-    def ends(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    def linked(pairs: DataFrame) -> DataFrame:
+        return pairs.where(100 * F.col("shared") >= percent * F.col("all")).select("a", "b")
 
     bands = stage(shared_bands(classes).withColumns({"a": F.greatest("class", "first"), "b": F.least("class", "first")}), "bands")
     pairs = stage(likely_near(bands.where("a != b").select("a", "b").distinct(), classes, near), "pairs")
-    sets = sets_of(ends(pairs))
+    sets = sets_of(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct())
     verified = stage(_with_similarity(pairs, sets).where(F.col("shared") >= near * F.col("all")), "verified-pairs")
+    clusters = connected_components(verified.select("a", "b")).withColumnRenamed("component", "cluster")
     strangers = stage(bands.where("a != b").join(verified, ["a", "b"], "left_anti").select("band", "value", "class"), "strangers")
     around = bands.join(strangers.select("band", "value").distinct(), ["band", "value"]).select("class").distinct()
-    asking = around.join(strangers.select("class", F.lit(True).alias("asks")).distinct(), "class", "left").na.fill(False, ["asks"])
-    more = sets_of(asking.join(sets, "class", "left_anti").select("class"))
-    sets = sets.unionByName(more)
+    asking = (around.join(strangers.select("class", F.lit(True).alias("asks")).distinct(), "class", "left").na.fill(False, ["asks"])
+              .join(clusters.withColumnRenamed("node", "class"), "class", "left").withColumn("cluster", F.coalesce("cluster", "class")))
+    sets = sets.unionByName(sets_of(around.join(sets, "class", "left_anti")))
     found = stage(likely_near(partners(sets.join(asking, "class"), percent), classes, percent / 100), "partners")
-    linked = stage(_with_similarity(found, sets).where(100 * F.col("shared") >= percent * F.col("all")), "verified-pairs")
-    return verified.unionByName(linked), sets
+    return linked(verified), stage(linked(_with_similarity(found, sets)), "partner-links"), clusters, sets
 
 
 def _split(count: Column, side: str) -> tuple[Column, Column]:
@@ -183,15 +193,15 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).where(F.col("a") != F.col("b"))
 
 
-def missing_links(near: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def missing_links(clusters: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups with a link between them, in clusters of near classes that comparing with first classes left in several groups."""
-    clusters = connected_components(_between_groups(near, linked)).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
-    members = (clusters.join(linked.select(F.col("node").alias("class"), F.col("component").alias("group")), "group", "left")
-               .select(F.coalesce("class", "group").alias("class"), "cluster", "group"))
+    members = (clusters.withColumnRenamed("node", "class")
+               .join(linked.select(F.col("node").alias("class"), F.col("component").alias("group")), "class", "left")
+               .withColumn("group", F.coalesce("group", "class")))
     groups = members.groupBy("cluster", "group").count()
     largest = groups.groupBy("cluster").agg(
         F.max(F.struct("count", "group"))["group"].alias("largest"), F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("outside"))
+        (F.sum("count") - F.max("count")).alias("outside")).where("outside > 0")
     rows = stage(members.join(largest, "cluster").join(sets, "class"), "cluster-members")
     block, blocks = _split(F.col("members"), "member")
     query, queries = _split(F.col("outside"), "query")
@@ -240,10 +250,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stage(filled.groupBy("set_key").agg(
         F.min("doc_id").alias("smallest"), F.min("content").alias("content"), F.any_value("n_shingles").alias("n_shingles"),
         F.any_value("registers").alias("registers")).withColumn("class", F.monotonically_increasing_id()), "classes")
-    verified, sets = near_pairs(docs, classes, text_col, words, percent)
-    links = verified.where(100 * F.col("shared") >= percent * F.col("all")).select("a", "b")
+    links, others, clusters, sets = near_pairs(docs, classes, text_col, words, percent)
     linked = connected_components(links)
-    merged = connected_components(missing_links(verified.select("a", "b"), linked, sets, percent))
+    merged = connected_components(missing_links(clusters, linked, sets, percent).unionByName(_between_groups(others, linked)))
     groups = (classes.select("class", "set_key", "smallest").join(linked.withColumnRenamed("node", "class"), "class", "left")
               .withColumn("group", F.coalesce("component", "class")))
     least = (groups.groupBy("group").agg(F.min("smallest").alias("smallest"))
