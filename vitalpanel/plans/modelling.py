@@ -11,11 +11,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalpanel.operators import metrics, models
+from vitalpanel.operators import metrics, mixed, models, shapley
 from vitalpanel.operators.forest import RandomForestRegressor
 from vitalpanel.plans import analytics
 from vitalpanel.plans.features import feature_table, split_by_rows, split_by_dates, split_last_months
 from vitalpanel.schemas import RATE, SERIES
+from vitalpanel.sources.staging import stage
 
 POOLED_CATEGORIES = ["NO_MUNICIPIO", "DS_ATIVIDADE_PROFISSIONAL"]
 POOLED_NUMERIC = ["POPULACAO_MENSAL", "GROWTH_PCT", "lag1", "rolling3", "time_index"]
@@ -104,8 +105,12 @@ def ridge_validation(panel: DataFrame, fit: dict | None = None, threshold: float
 
 # Shortage classifier ----------------------------------------------------------------------------
 
-def fit_shortage_classifier(panel: DataFrame, threshold: float = 0.5, max_iter: int = 60) -> DataFrame:
-    """Boosted trees for next month's shortage label; validation rows with probability and alert."""
+def train_shortage_classifier(panel: DataFrame, threshold: float = 0.5, max_iter: int = 60):
+    """Boosted trees for next month's shortage label.
+
+    Returns the training rows, the validation rows with their probability ``p``, and the model, which is None when the
+    training rows hold a single class.
+    """
     rows = ridge_rows(panel).where(F.col("y_next").isNotNull()).withColumn(
         "label", (F.col("y_next") < threshold).cast("double"))
     train = rows.where(F.col("split") == "train")
@@ -115,15 +120,105 @@ def fit_shortage_classifier(panel: DataFrame, threshold: float = 0.5, max_iter:
     train = train.withColumn("w", F.when(F.col("label") == 1, F.lit(weight)).otherwise(F.lit(1.0)))
     validation = rows.where(F.col("split") == "validation")
     if pos == 0 or neg == 0:
-        p = F.lit(1.0 if pos > 0 else 0.0)
-        scored = validation.withColumn("p", p)
-    else:
-        model = models.fit_boosted_classifier(train, CLASSIFIER_FEATURES, "label", "w", max_iter=max_iter)
-        scored = models.positive_probability(model, validation, CLASSIFIER_FEATURES)
+        return train, validation.withColumn("p", F.lit(1.0 if pos > 0 else 0.0)), None
+    model = models.fit_boosted_classifier(train, CLASSIFIER_FEATURES, "label", "w", max_iter=max_iter)
+    return train, models.positive_probability(model, validation, CLASSIFIER_FEATURES), model
+
+
+def fit_shortage_classifier(panel: DataFrame, threshold: float = 0.5, max_iter: int = 60) -> DataFrame:
+    """Validation rows of the shortage classifier with probability and alert."""
+    _, scored, _ = train_shortage_classifier(panel, threshold, max_iter)
     return scored.select(*SERIES, "date", F.col("label").cast("int").alias("y_true"), F.col("p").cast("double"),
                          (F.col("p") >= 0.3).alias("alert"))
 
 
+def explain_alerts(panel: DataFrame, threshold: float = 0.5, max_iter: int = 60) -> DataFrame:
+    """How much each feature adds to the classifier's score ln(p / (1 - p)) of every validation row.
+
+    ``base`` and a row's contributions add up to its score. Without a model, because all training rows are of one class,
+    nothing contributes and ``base`` is the infinite score of a sure answer.
+    """
+    train, scored, model = train_shortage_classifier(panel, threshold, max_iter)
+    rows = scored.select(*SERIES, "date", F.col("p").cast("double").alias("p"), *CLASSIFIER_FEATURES)
+    tables = []
+    if model is not None:
+        leaves = shapley.boosted_leaves(model)
+        tables = shapley.leaf_tables(leaves, shapley.count_rows(train, CLASSIFIER_FEATURES, leaves, models.MISSING))
+    told = shapley.explain_rows(rows, CLASSIFIER_FEATURES, tables, models.MISSING)
+    if model is None:
+        told = told.withColumn("base", F.when(F.col("p") > 0, float("inf")).otherwise(float("-inf")))
+    return told.select(*SERIES, "date", "feature", "value", "contribution", "base", "p")
+
+
+# City effects -----------------------------------------------------------------------------------
+
+EFFECT_TERMS = ["POPULACAO_MENSAL", "GROWTH_PCT", "time_index"]
+CITY, SPECIALTY = SERIES
+
+
+def _sums_per_city(train: DataFrame, scaled: Sequence, rate) -> tuple[mixed.GroupSums, list, list]:
+    """Sums for the mixed model, with a term per specialty before the numeric ones; and the cities and specialties in order.
+
+    One aggregate per city and specialty leaves the executors, so its size is that of these two lists, not of the rows.
+    """
+    k = len(scaled)
+    products = [F.sum(scaled[i] * scaled[j]) for i in range(k) for j in range(k)]
+    cells = train.groupBy(CITY, SPECIALTY).agg(F.count("*"), F.sum(rate), F.sum(rate * rate), *(F.sum(x) for x in scaled),
+                                               *(F.sum(x * rate) for x in scaled), *products).collect()
+    cities, specialties = sorted({cell[0] for cell in cells}), sorted({cell[1] for cell in cells})
+    place = {c: i for i, c in enumerate(cities)}, {s: i for i, s in enumerate(specialties)}
+    size = len(specialties) + k
+    terms, targets, rows, city_targets = np.zeros((size, size)), np.zeros(size), np.zeros(len(cities)), np.zeros(len(cities))
+    city_terms, squares = np.zeros((len(cities), size)), 0.0
+    for city, specialty, n, total, square, *sums in cells:
+        c, s = place[0][city], place[1][specialty]
+        numeric = np.array(sums[:k], float)
+        rows[c] += n
+        city_targets[c] += total
+        squares += square
+        city_terms[c, s] += n
+        city_terms[c, -k:] += numeric
+        terms[s, s] += n
+        terms[s, -k:] += numeric
+        terms[-k:, s] += numeric
+        terms[-k:, -k:] += np.reshape(sums[2 * k:], (k, k))
+        targets[s] += total
+        targets[-k:] += sums[k:2 * k]
+    return mixed.GroupSums(terms, targets, squares, rows, city_terms, city_targets), cities, specialties
+
+
+def fit_city_effects(panel: DataFrame, max_rate: float = 10.0) -> DataFrame:
+    """A global linear model of the rate with an effect per city, tested with and without that effect.
+
+    Effects of cities with few rows are drawn towards 0, and cities without training rows have none. Rows of specialties
+    that were never trained on are not tested.
+    """
+    spark = panel.sparkSession
+    schema = (f"{CITY} bigint, n_train bigint, n_test bigint, mean_residual double, effect double, MAE_global double, MAE_city double")
+    rows = stage(split_by_dates(feature_table(panel).where(F.col("GROWTH_PCT").isNotNull() & (F.col(RATE) <= max_rate)))
+                 .select(CITY, SPECIALTY, RATE, *EFFECT_TERMS, "split"), "effect-rows")
+    train = rows.where(F.col("split") == "train")
+    moments = train.agg(F.avg(RATE), *(f(c) for c in EFFECT_TERMS for f in (F.avg, F.stddev_pop))).first()
+    if moments[0] is None:
+        return spark.createDataFrame([], schema)
+    scaled = [(F.col(c).cast("double") - moments[1 + 2 * i]) / (moments[2 + 2 * i] or 1.0) for i, c in enumerate(EFFECT_TERMS)]
+    sums, cities, specialties = _sums_per_city(train, scaled, F.col(RATE) - moments[0])
+    fit = mixed.fit_group_effects(sums)
+    levels = spark.createDataFrame([(s, float(b) + moments[0]) for s, b in zip(specialties, fit.coefficients)], f"{SPECIALTY} string, level double")
+    effects = spark.createDataFrame([(c, int(n), float(m), float(e)) for c, n, m, e in zip(cities, sums.rows, fit.mean_residuals, fit.effects)],
+                                    f"{CITY} bigint, n_train bigint, mean_residual double, effect double")
+    slopes = fit.coefficients[len(specialties):]
+    error = F.col(RATE) - F.col("level") - sum(float(b) * x for b, x in zip(slopes, scaled))
+    tested = (rows.where(F.col("split") == "test").join(F.broadcast(levels), SPECIALTY).withColumn("error", error)
+              .join(F.broadcast(effects.select(CITY, "effect")), CITY, "left")
+              .groupBy(CITY).agg(F.count("*").alias("n_test"), F.avg(F.abs("error")).alias("MAE_global"),
+                                 F.avg(F.abs(F.col("error") - F.coalesce("effect", F.lit(0.0)))).alias("MAE_city")))
+    none = F.lit(0).cast("bigint")
+    return effects.join(tested, CITY, "full").select(
+        CITY, F.coalesce("n_train", none).alias("n_train"), F.coalesce("n_test", none).alias("n_test"), "mean_residual",
+        F.coalesce("effect", F.lit(0.0)).alias("effect"), "MAE_global", "MAE_city")
+
+
 # Per-series least squares -----------------------------------------------------------------------
 
 SERIES_OLS_SCHEMA = ("CO_MUNICIPIO_SEM_DIGITO bigint, DS_ATIVIDADE_PROFISSIONAL string, n_train bigint, "

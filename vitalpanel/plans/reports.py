@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalpanel.operators import metrics
-from vitalpanel.plans import alerts, analytics, features, gold, modelling
+from vitalpanel.plans import alerts, analytics, features, gold, modelling, monitoring
 from vitalpanel.sources.raw import RawTables
 from vitalpanel.sources.staging import stage
 
@@ -219,6 +219,14 @@ def fit_shortage_classifier(spark, data_dir):
     return modelling.fit_shortage_classifier(panel_for(spark, data_dir))
 
 
+def explain_alerts(spark, data_dir):
+    return modelling.explain_alerts(panel_for(spark, data_dir))
+
+
+def fit_city_effects(spark, data_dir):
+    return modelling.fit_city_effects(panel_for(spark, data_dir))
+
+
 def classification_report(spark, data_dir):
     return metrics.classification_report(modelling.ridge_validation(panel_for(spark, data_dir)), "y_true", "y_pred")
 
@@ -247,6 +255,16 @@ def forecast_recursive(spark, data_dir, steps: int = 3):
     return alerts.forecast_recursive(rows, coef, steps, terms["categories"])
 
 
+# Monitoring -------------------------------------------------------------------------------------
+
+def drift_report(spark, data_dir):
+    return monitoring.drift_report(panel_for(spark, data_dir), gold.table_path(spark, data_dir, "gold/feature_summaries"))
+
+
+def regime_changes(spark, data_dir):
+    return monitoring.regime_changes(panel_for(spark, data_dir), gold.population_plan(RawTables(spark, data_dir)))
+
+
 # Alerts -----------------------------------------------------------------------------------------
 
 def _timing(spark, data_dir, keep_trajectory: bool = False):
@@ -263,6 +281,15 @@ def time_to_threshold(spark, data_dir):
     return timing.drop("NO_MUNICIPIO", "POPULACAO_MENSAL")
 
 
+def forecast_backtest(spark, data_dir):
+    """Held-out errors of the forecaster behind the alerts, from its first validation month on."""
+    panel = panel_for(spark, data_dir)
+    cut = modelling.ridge_rows(panel).where("split = 'validation'").agg(F.min("date")).first()[0]
+    if cut is None:
+        return spark.createDataFrame([], "months_ahead int, n bigint, MAE double, bias double, MAE_last double")
+    return alerts.forecast_backtest(analytics.growing_cohort(panel), modelling.fit_ridge_cv(panel), cut)
+
+
 def shortfall(spark, data_dir):
     _, timing = _timing(spark, data_dir)
     return alerts.shortfall(timing)

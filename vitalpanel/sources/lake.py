@@ -56,11 +56,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether the table's folder is there; a store that can't tell raises, so that no reader takes a failure for an absent table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def read_period(spark: SparkSession, path: str, schema: T.StructType, period: str | None = None,
