@@ -2,12 +2,13 @@
 
 A staged table cuts lineage before multi-pass work and survives the loss of executors.
 ``release_staged`` deletes the folders that this process staged; call it once the results
-that read them have been written.
+that read them have been written. ``stage_result`` does so for the tables behind one result.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +31,21 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_staged(spark: SparkSession) -> int:
-    """Delete the staging folders made by this process; returns how many there were."""
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stage what ``compute`` returns, then delete the tables that it staged on the way."""
+    path = staging_path(spark, name)
+    before = len(_staged)
+    result = compute()
+    result.write.parquet(path)
+    release_staged(spark, before)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def release_staged(spark: SparkSession, keep: int = 0) -> int:
+    """Delete the staging folders made by this process but for the first ``keep``; returns how many it deleted."""
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     released = 0
-    while _staged:
+    while len(_staged) > keep:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staged.pop())
         path.getFileSystem(hadoop).delete(path, True)
         released += 1
