@@ -6,13 +6,15 @@ own header line, in any order, so fields are found by name member by member.
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalpanel import schemas
 from vitalpanel.plans import curation, gold
 from vitalpanel.sources import archives, lake
-from vitalpanel.sources.raw import LOAD_TIME_COLUMNS, REQUIRED, MissingColumnsError, RawTables
+from vitalpanel.sources.raw import LOAD_TIME_COLUMNS, MONTHLY_TABLES, REQUIRED, MissingColumnsError, RawTables
 
 LANDED_TABLE = "silver/landed_assignments"
 _FIELD = r';("(?:[^"]++|"")*+"(?=;|$)|[^;]*)'
@@ -48,12 +50,17 @@ def landed_table(spark: SparkSession, bronze_dir: str, table: str) -> DataFrame:
     return rows.select(*[value(c) for c in wanted], F.col("YYYYMM").alias(curation.PERIOD))
 
 
+def landed_tables(spark: SparkSession, data_dir: str) -> SimpleNamespace:
+    """The monthly tables as landed in the lake, and the given occupations and service classes, which no archive delivers."""
+    raw, bronze = RawTables(spark, data_dir), gold.table_path(spark, data_dir, "bronze")
+    return SimpleNamespace(atividade_profissional=raw.atividade_profissional, classificacao_servico=raw.classificacao_servico,
+                           **{name: landed_table(spark, bronze, name) for name in MONTHLY_TABLES})
+
+
 def curate_landed_files(spark: SparkSession, data_dir: str, state: int = curation.DEFAULT_STATE) -> DataFrame:
     """Curated assignments of every delivered period, written one partition per period and read back."""
     archives.ingest_deliveries(spark, data_dir)
-    bronze = gold.table_path(spark, data_dir, "bronze")
-    tables = {name: landed_table(spark, bronze, name) for name in ("carga_horaria", "estabelecimento", "municipio", "profissional")}
-    curated = curation.curate_assignments(atividade_profissional=RawTables(spark, data_dir).atividade_profissional, state=state, **tables)
+    landed = landed_tables(spark, data_dir)
     path = gold.table_path(spark, data_dir, LANDED_TABLE)
-    lake.write_periods(curated, path, processed=gold.raw_periods(tables["carga_horaria"]))
+    lake.write_periods(gold.assignments_plan(landed, state), path, processed=gold.raw_periods(landed.carga_horaria))
     return lake.read_table(spark, path, schemas.ASSIGNMENTS)
