@@ -1,8 +1,7 @@
 """Scoring texts with a hierarchical Pitman-Yor language model trained on part of the corpus.
 
-Every token is drawn in the restaurant of its context, the last short word before it. Short words are mostly
-function words, so they tell language and construction. They are hashed to ``CONTEXTS`` restaurants, all of
-which share one parent, the unigram restaurant, over equal chances for every known word and one unknown.
+Every token is drawn in the restaurant of its context, the word before it. Contexts are hashed to ``CONTEXTS``
+restaurants, all of which share one parent, the unigram restaurant, over equal chances for every known word and one unknown.
 Tokens are customers, words are dishes, and each table of a context is a customer of the parent.
 
 Seating is sampled by Gibbs sweeps that take up all customers of a dish and seat them again. Dishes are spread over
@@ -25,15 +24,13 @@ from pyspark.sql import functions as F
 from vitalpanel.llm.text import utf8_texts, word_hashes, words
 from vitalpanel.sources.staging import stage
 
-CONTEXTS = 4096
-SHORT_WORD = 3
+CONTEXTS = 1 << 16
 BLOCK_TOKENS = 700_000
 DISCOUNT, STRENGTH = 0.75, 5.0
 SWEEPS, BURN_IN, SAMPLES = 3, 2, 4
 _ROOT, _KNOWN = CONTEXTS, CONTEXTS + 1
 _END = np.zeros(1, np.uint64)
-_BLOCK = ("block long, doc_id array<long>, held_out array<boolean>, lengths array<int>, vocabulary array<long>, "
-          "classes array<int>, tokens array<int>")
+_BLOCK = ("block long, doc_id array<long>, held_out array<boolean>, lengths array<int>, vocabulary array<long>, tokens array<int>")
 _REQUEST = "part int, block long, words binary, sizes binary, contexts binary, counts binary"
 _ANSWER = "block long, part int, chances binary, seen binary"
 
@@ -46,45 +43,38 @@ def _list(values: np.ndarray) -> pa.Array:
 def read_blocks(docs: DataFrame) -> DataFrame:
     """Documents (``doc_id``, ``text``, ``held_out``) in blocks of about ``BLOCK_TOKENS`` tokens, numbered by the block's words.
 
-    ``vocabulary`` holds sorted word hashes, ``classes`` the context each word opens (-1: none).
+    ``vocabulary`` holds sorted word hashes.
     """
-    def pack(number: int, ids: list, held: list, hashes: list, short: list) -> pa.RecordBatch:
-        every = np.concatenate(hashes)
-        vocabulary, first, tokens = np.unique(every, return_index=True, return_inverse=True)
-        opens = np.where(np.concatenate(short)[first], (vocabulary % np.uint64(CONTEXTS)).astype(np.int32), np.int32(-1))
+    def pack(number: int, ids: list, held: list, hashes: list) -> pa.RecordBatch:
+        vocabulary, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
         block = (TaskContext.get().partitionId() << 32) + number
         return pa.RecordBatch.from_arrays(
             [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.bool_())),
-             _list(np.array([len(h) for h in hashes], np.int32)), _list(vocabulary.view(np.int64)), _list(opens),
-             _list(tokens.astype(np.int32))], names=["block", "doc_id", "held_out", "lengths", "vocabulary", "classes", "tokens"])
+             _list(np.array([len(h) for h in hashes], np.int32)), _list(vocabulary.view(np.int64)),
+             _list(tokens.astype(np.int32))], names=["block", "doc_id", "held_out", "lengths", "vocabulary", "tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, size, parts = 0, 0, ([], [], [], [])
+        number, size, parts = 0, 0, ([], [], [])
         for batch in batches:
             for doc_id, held, text in zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist(),
                                           utf8_texts(batch.column("text"))):
                 tokens = words(text.lower()) if text else []
-                lengths = np.fromiter(map(len, tokens), np.int32, len(tokens))
-                for part, value in zip(parts, (doc_id, held, np.concatenate([word_hashes(tokens), _END]),
-                                               np.append(lengths <= SHORT_WORD, True))):
+                for part, value in zip(parts, (doc_id, held, np.concatenate([word_hashes(tokens), _END]))):
                     part.append(value)
                 size += len(tokens) + 1
                 if size >= BLOCK_TOKENS:
                     yield pack(number, *parts)
-                    number, size, parts = number + 1, 0, ([], [], [], [])
+                    number, size, parts = number + 1, 0, ([], [], [])
         if size:
             yield pack(number, *parts)
 
     return docs.mapInArrow(run, _BLOCK)
 
 
-def _pairs(tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _pairs(tokens: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     """Each token's word number and context as one number. A text's first context is the end of the text before."""
-    opened = classes[tokens]
-    last = np.maximum.accumulate(np.where(opened >= 0, np.arange(1, len(tokens) + 1), 0))
-    before = np.concatenate([[0], last[:-1]])
-    contexts = np.where(before > 0, opened[before - 1], 0)
-    return tokens.astype(np.int64) * CONTEXTS + contexts
+    opened = (vocabulary.view(np.uint64) % np.uint64(CONTEXTS)).astype(np.int64)
+    return tokens.astype(np.int64) * CONTEXTS + np.concatenate([[0], opened[tokens[:-1]]])
 
 
 def _slices(vocabulary: np.ndarray, parts: int) -> np.ndarray:
@@ -94,25 +84,26 @@ def _slices(vocabulary: np.ndarray, parts: int) -> np.ndarray:
 
 
 def ask(blocks: DataFrame, parts: int) -> DataFrame:
-    """The distinct pairs of every block with their training counts, one row for each range of word hashes."""
+    """The distinct pairs of every block with their training counts, one row for each range of word hashes that it has words in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                held, lengths, vocabulary, classes, tokens = (
-                    batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("held_out", "lengths", "vocabulary", "classes", "tokens"))
-                pairs, place = np.unique(_pairs(tokens, classes), return_inverse=True)
+                held, lengths, vocabulary, tokens = (
+                    batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("held_out", "lengths", "vocabulary", "tokens"))
+                pairs, place = np.unique(_pairs(tokens, vocabulary), return_inverse=True)
                 counts = np.bincount(place, np.repeat(~held.astype(bool), lengths), len(pairs)).astype(np.int32)
                 starts = _slices(vocabulary.view(np.uint64), parts)
                 ends = np.searchsorted(pairs, starts * CONTEXTS)
                 sizes = np.bincount(pairs // CONTEXTS, minlength=len(vocabulary)).astype(np.int32)
                 contexts = (pairs % CONTEXTS).astype(np.uint16)
-                cut = lambda values, at: [values[a:b].tobytes() for a, b in zip(at, at[1:])]
+                asked = np.flatnonzero(np.diff(starts))
+                cut = lambda values, at: [values[at[i]:at[i + 1]].tobytes() for i in asked]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(parts), pa.int32()), pa.array([batch.column("block")[i].as_py()] * parts, pa.int64()),
+                    [pa.array(asked, pa.int32()), pa.array([batch.column("block")[i].as_py()] * len(asked), pa.int64()),
                      *[pa.array(x, pa.binary()) for x in (cut(vocabulary, starts), cut(sizes, starts), cut(contexts, ends), cut(counts, ends))]],
                     names=["part", "block", "words", "sizes", "contexts", "counts"])
 
-    return blocks.select("block", "held_out", "lengths", "vocabulary", "classes", "tokens").mapInArrow(run, _REQUEST)
+    return blocks.select("block", "held_out", "lengths", "vocabulary", "tokens").mapInArrow(run, _REQUEST)
 
 
 @dataclass
@@ -241,8 +232,8 @@ def add_up(blocks: DataFrame, answers: DataFrame, train_tokens: int, known_words
         answers = answers.sort_by("part")
         chances = np.frombuffer(b"".join(answers.column("chances").to_pylist()), np.float32)
         seen = np.frombuffer(b"".join(answers.column("seen").to_pylist()), np.int64)
-        row = {c: block.column(c)[0].values.to_numpy(zero_copy_only=False) for c in ("lengths", "classes", "tokens")}
-        _, place = np.unique(_pairs(row["tokens"], row["classes"]), return_inverse=True)
+        row = {c: block.column(c)[0].values.to_numpy(zero_copy_only=False) for c in ("lengths", "vocabulary", "tokens")}
+        _, place = np.unique(_pairs(row["tokens"], row["vocabulary"]), return_inverse=True)
         starts = np.concatenate([[0], np.cumsum(row["lengths"])[:-1]])
         base = np.log10((seen + 0.5) / (train_tokens + 0.5 * (known_words + 1)))
         total = lambda values: np.add.reduceat(values, starts)
@@ -250,7 +241,7 @@ def add_up(blocks: DataFrame, answers: DataFrame, train_tokens: int, known_words
                          "n_tokens": row["lengths"].astype(np.int64), "n_known": total((seen > 0)[row["tokens"]].astype(np.int64)),
                          "base_score": total(base[row["tokens"]]), "score": total(chances.astype(float)[place])})
 
-    return (blocks.select("block", "doc_id", "held_out", "lengths", "classes", "tokens").groupBy("block")
+    return (blocks.select("block", "doc_id", "held_out", "lengths", "vocabulary", "tokens").groupBy("block")
             .cogroup(answers.groupBy("block")).applyInArrow(
                 run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
 
