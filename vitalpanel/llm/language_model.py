@@ -25,6 +25,8 @@ from vitalpanel.llm.text import utf8_texts, word_hashes, words
 from vitalpanel.sources.staging import stage
 
 CONTEXTS = 1 << 16
+#: Chances travel as whole numbers of these parts of a power of ten, in 16 bits; the least is 10**-32.
+CHANCE_STEPS = 2048
 BLOCK_TOKENS = 700_000
 DISCOUNT, STRENGTH = 0.75, 5.0
 SWEEPS, BURN_IN, SAMPLES = 3, 2, 4
@@ -71,9 +73,11 @@ def read_blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, _BLOCK)
 
 
-def _pairs(tokens: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Each token's word number and context as one number. A text's first context is the end of the text before."""
-    opened = (vocabulary.view(np.uint64) % np.uint64(CONTEXTS)).astype(np.int64)
+def _pairs(tokens: np.ndarray, opened: np.ndarray) -> np.ndarray:
+    """Each token's word number and context as one number, where ``opened`` is the context that follows each word.
+
+    A text's first context is the end of the text before.
+    """
     return tokens.astype(np.int64) * CONTEXTS + np.concatenate([[0], opened[tokens[:-1]]])
 
 
@@ -90,7 +94,7 @@ def ask(blocks: DataFrame, parts: int) -> DataFrame:
             for i in range(batch.num_rows):
                 held, lengths, vocabulary, tokens = (
                     batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("held_out", "lengths", "vocabulary", "tokens"))
-                pairs, place = np.unique(_pairs(tokens, vocabulary), return_inverse=True)
+                pairs, place = np.unique(_pairs(tokens, vocabulary & (CONTEXTS - 1)), return_inverse=True)
                 counts = np.bincount(place, np.repeat(~held.astype(bool), lengths), len(pairs)).astype(np.int32)
                 starts = _slices(vocabulary.view(np.uint64), parts)
                 ends = np.searchsorted(pairs, starts * CONTEXTS)
@@ -199,7 +203,7 @@ def restaurant_totals(requests: DataFrame, totals: np.ndarray | None) -> np.ndar
 
 
 def answer(requests: DataFrame, totals: np.ndarray) -> DataFrame:
-    """For each request, the log10 chance of its pairs, averaged over samples, and the training counts of its words."""
+    """For each request, the chance of its pairs in ``CHANCE_STEPS``, averaged over samples, and the training counts of its words."""
     shared = requests.sparkSession.sparkContext.broadcast(totals)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +216,7 @@ def answer(requests: DataFrame, totals: np.ndarray) -> DataFrame:
             for i, (tables, _, chance) in enumerate(sample_seating(dishes, totals, BURN_IN + SAMPLES, part)):
                 if i >= BURN_IN:
                     mean += ((dishes.count - DISCOUNT * tables) / present + back_off * chance[dishes.word]) / SAMPLES
-            chances = np.log10(mean).astype(np.float32)[dishes.asked_pairs]
+            chances = np.rint(np.minimum(-np.log10(mean) * CHANCE_STEPS, 65535)).astype(np.uint16)[dishes.asked_pairs]
             seen = np.bincount(dishes.word, dishes.count, len(dishes.words)).astype(np.int64)[dishes.asked_words]
 
             def cut(values: np.ndarray, like: str, width: int) -> pa.Array:
@@ -230,18 +234,19 @@ def add_up(blocks: DataFrame, answers: DataFrame, train_tokens: int, known_words
     """Per document: tokens, known tokens, and the log10 scores of the smoothed unigram baseline and the model."""
     def run(_: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
-        chances = np.frombuffer(b"".join(answers.column("chances").to_pylist()), np.float32)
+        chances = np.frombuffer(b"".join(answers.column("chances").to_pylist()), np.uint16) / -CHANCE_STEPS
         seen = np.frombuffer(b"".join(answers.column("seen").to_pylist()), np.int64)
-        row = {c: block.column(c)[0].values.to_numpy(zero_copy_only=False) for c in ("lengths", "vocabulary", "tokens")}
-        _, place = np.unique(_pairs(row["tokens"], row["vocabulary"]), return_inverse=True)
+        row = {c: block.column(c)[0].values.to_numpy(zero_copy_only=False) for c in ("lengths", "opened", "tokens")}
+        _, place = np.unique(_pairs(row["tokens"], row["opened"]), return_inverse=True)
         starts = np.concatenate([[0], np.cumsum(row["lengths"])[:-1]])
         base = np.log10((seen + 0.5) / (train_tokens + 0.5 * (known_words + 1)))
         total = lambda values: np.add.reduceat(values, starts)
         return pa.table({"doc_id": block.column("doc_id")[0].values, "held_out": block.column("held_out")[0].values,
                          "n_tokens": row["lengths"].astype(np.int64), "n_known": total((seen > 0)[row["tokens"]].astype(np.int64)),
-                         "base_score": total(base[row["tokens"]]), "score": total(chances.astype(float)[place])})
+                         "base_score": total(base[row["tokens"]]), "score": total(chances[place])})
 
-    return (blocks.select("block", "doc_id", "held_out", "lengths", "vocabulary", "tokens").groupBy("block")
+    opened = F.transform("vocabulary", lambda word: word.bitwiseAND(F.lit(CONTEXTS - 1)).cast("int")).alias("opened")
+    return (blocks.select("block", "doc_id", "held_out", "lengths", opened, "tokens").groupBy("block")
             .cogroup(answers.groupBy("block")).applyInArrow(
                 run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
 
