@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalpanel.session import checkpoint_dir
 
+#: Staged tables are read a few times at most, so small files matter more than fast ones.
+COMPRESSION = "zstd"
+
 _staged: list[str] = []
 
 
@@ -27,7 +30,7 @@ def staging_path(spark: SparkSession, name: str) -> str:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and read it back."""
     path = staging_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", COMPRESSION).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,7 +39,7 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], name: st
     path = staging_path(spark, name)
     before = len(_staged)
     result = compute()
-    result.write.parquet(path)
+    result.write.option("compression", COMPRESSION).parquet(path)
     release_staged(spark, before)
     return spark.read.schema(result.schema).parquet(path)
 
