@@ -2,8 +2,8 @@
 
 A line is boilerplate when it stands on ``min_sites`` distinct sites or more. Sites are counted with one
 HyperLogLog sketch per line hash; lines whose estimate lies near the threshold are counted exactly.
-A document that would lose more than half its characters is a copy of another page rather than a page
-with boilerplate, and stays whole for document-level deduplication.
+A document that would keep less than a fifth of its characters is a copy of other pages, in whole or nearly so, and
+stays whole for document-level deduplication, which keeps one of its group. All others lose every shared line.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ SKETCH_LOG_SIZE = 10
 NEAR = 0.17
 #: Tasks over which the rows of a very common line are dealt.
 PARTS = 16
+#: A document that keeps less than this share of its characters is a copy.
+COPY_REST = 0.2
 
 
 def line_hash(line: Column) -> Column:
@@ -68,7 +70,7 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cleaned = row.join(marked, "key", "left").select(
         "row", F.coalesce(F.size(F.when(text.isNotNull(), every)), F.lit(0)).alias("before"),
         F.when(F.col("shared").isNotNull(), left).alias("left"))
-    whole = F.col("left").isNull() | (2 * F.length(F.array_join("left", "\n")) < F.length(text))
+    whole = F.col("left").isNull() | (F.length(F.array_join("left", "\n")) < F.length(text) * F.lit(COPY_REST))
     return cleaned.select(
         *[(F.when(whole, text).otherwise(F.array_join("left", "\n")) if name == text_col
            else F.col("row").getField(name)).alias(name) for name in names],
