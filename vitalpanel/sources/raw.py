@@ -78,28 +78,3 @@ class RawTables:
         if name not in self._cache:
             self._cache[name] = read_raw(self.spark, self.data_dir, name)
         return self._cache[name]
-
-
-def read_raw_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str = "ISO-8859-1",
-                 multi_line: bool = False) -> DataFrame:
-    """A raw delivery CSV: header, ``"`` quotes, every column text.
-
-    Rows with more fields than the header are dropped; shorter rows are padded with
-    nulls. The header is read first and one spare trailing column is added, so an
-    over-long row shows up as a non-null spare field.
-    """
-    header_line = (
-        spark.read.option("encoding", encoding).option("multiLine", multi_line)
-        .csv(path, sep=sep, header=False, quote='"', escape='"').limit(1).collect()
-    )
-    if not header_line:
-        return spark.createDataFrame([], T.StructType([]))
-    names = [str(v) for v in header_line[0]]
-    spare = "__spare__"
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names + [spare]])
-    df = (
-        spark.read.schema(schema).option("encoding", encoding).option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE").option("nullValue", "")
-        .csv(path, sep=sep, header=True, quote='"', escape='"')
-    )
-    return df.where(F.col(spare).isNull()).drop(spare)
