@@ -1,6 +1,7 @@
 """Splits, metrics, recursive forecasts and the ridge fit against closed forms."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -145,3 +146,23 @@ def test_recursion_helpers(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0, 4.0],)], "v array<double>")
     row = df.select(recursion.array_mean(F.col("v")).alias("m"), recursion.keep_last(F.col("v"), 3).alias("k")).first()
     assert row.m == pytest.approx(2.5) and row.k == [2.0, 3.0, 4.0]
+
+
+def test_alert_cutoffs_equal_exhaustive_search(spark):
+    draw = random.Random(5)
+    rows = [(int(draw.random() < 0.3), round(draw.random(), 1), draw.random()) for _ in range(200)]
+    rows = [(y, f if y == 0 else round(f * 0.7, 1), last) for y, f, last in rows]
+    df = spark.createDataFrame(rows, "y int, forecast double, lag1 double")
+    got = {r.rule: tuple(r)[1:] for r in metrics.alert_cutoffs(df, "y", "forecast", "lag1").collect()}
+
+    def rule(cutoff, alerts):
+        tp, fp, fn = (sum(1 for (y, *_), a in zip(rows, alerts) if (y, a) == case) for case in ((1, True), (0, True), (1, False)))
+        return cutoff, tp + fp, fp, fn, tp / (tp + fp), tp / (tp + fn), 2 * tp / (2 * tp + fp + fn)
+
+    each = [rule(c, [f <= c for _, f, _ in rows]) for c in {f for _, f, _ in rows}]
+    assert got["max_f1"] == max(each, key=lambda r: (r[6], r[0]))
+    assert got["recall_95"] == max((r for r in each if r[5] >= 0.95), key=lambda r: (r[4], r[0]))
+    assert got["fixed"] == rule(0.5, [f < 0.5 for _, f, _ in rows])
+    assert got["persistence"] == rule(0.5, [last < 0.5 for *_, last in rows])
+    none = {r.rule: tuple(r)[1:] for r in metrics.alert_cutoffs(df.where("y = 0"), "y", "forecast", "lag1").collect()}
+    assert none["max_f1"] == none["recall_95"] == (None, 0, 0, 0, 0.0, 0.0, 0.0)

@@ -235,6 +235,11 @@ def ranking_metrics(spark, data_dir):
     return metrics.ranking_metrics(modelling.ridge_validation(panel_for(spark, data_dir)), "y_true", "score")
 
 
+def choose_alert_cutoff(spark, data_dir):
+    """Which forecast level raises an alert best, against trusting last month's rate."""
+    return metrics.alert_cutoffs(stage(modelling.ridge_validation(panel_for(spark, data_dir)), "validation"), "y_true", "forecast", "lag1")
+
+
 def fit_series_ols(spark, data_dir):
     return modelling.fit_series_ols(panel_for(spark, data_dir))
 

@@ -8,7 +8,8 @@ that read them have been written. ``stage_result`` does so for the tables behind
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,16 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], name: st
     return spark.read.schema(result.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables staged inside the ``with`` block when it ends."""
+    before = len(_staged)
+    try:
+        yield
+    finally:
+        release_staged(spark, before)
+
+
 def release_staged(spark: SparkSession, keep: int = 0) -> int:
     """Delete the staging folders made by this process but for the first ``keep``; returns how many it deleted."""
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
