@@ -148,10 +148,10 @@ def curate_assignments(carga_horaria: DataFrame, estabelecimento: DataFrame, mun
     A repeated professional takes the smallest non-null name.
 
     Plan: the selective state join comes first and brings the facility's attributes
-    along (they depend on the facility and period only, so they ride as payload of the
-    dedup); then one exchange on (professional, period) serves both the ordered dedup
-    (a subset of its key) and the professional join. The large table is shuffled at
-    most twice, once when the state's facilities are small enough to broadcast.
+    along; they depend on the facility and period only, and those that the caller drops,
+    such as the panel with its names and addresses, are not shuffled. Repeated deliveries are
+    combined before the dedup's exchange on its full key, so a professional or facility
+    with very many rows doesn't fill one task. The professional join follows, with one row per key.
     """
     require_columns(carga_horaria, ["CO_UNIDADE", "CO_PROFISSIONAL_SUS", "CO_CBO", "TP_SUS_NAO_SUS",
                                     PERIOD, "DT_CARGA"], "carga_horaria")
@@ -164,9 +164,8 @@ def curate_assignments(carga_horaria: DataFrame, estabelecimento: DataFrame, mun
     located = facts.join(
         facilities, (facts.CO_UNIDADE == facilities["__unit"]) & (facts[PERIOD] == facilities["__fperiod"]), "inner"
     ).join(dims["occupations"].select("CO_CBO"), "CO_CBO", "left_semi")
-    winners = first_by_order(
-        located.repartition("CO_PROFISSIONAL_SUS", PERIOD), keys=ASSIGNMENT_KEY, order=winner_order(),
-        keep=["TP_SUS_NAO_SUS", *FACILITY_ATTRIBUTES])
+    winners = first_by_order(located, keys=ASSIGNMENT_KEY, order=winner_order(), keep=["TP_SUS_NAO_SUS"],
+                             carried=FACILITY_ATTRIBUTES)
     rows = winners.join(dims["people"], ["CO_PROFISSIONAL_SUS", PERIOD], "inner").join(
         dims["occupations"], "CO_CBO", "inner")
     return curated_columns(rows, ingestion_date)

@@ -23,6 +23,8 @@ ASSIGNMENTS_TABLE = "silver/assignments"
 SERVICES_TABLE = "silver/services"
 POPULATION_TABLE = "gold/population_monthly"
 PANEL_TABLE = "gold/density_panel"
+#: The raw tables that the density panel is computed from.
+PANEL_SOURCES = ["carga_horaria", "estabelecimento", "municipio", "atividade_profissional", "profissional", "populacao_anual"]
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:

@@ -2,25 +2,34 @@
 
 Each function takes a session and the folder of raw tables, builds the density panel
 from them, and returns the report as a DataFrame. The panel is materialised once per
-call as a staging table in the session's checkpoint folder, which cuts the long
-curation lineage before the multi-pass analytics and survives executor loss.
+delivery and day as a table in the lake, which cuts the long curation lineage before
+the multi-pass analytics and survives executor loss. Reports over unchanged raw tables share it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalpanel import schemas
 from vitalpanel.operators import metrics
 from vitalpanel.plans import alerts, analytics, features, gold, modelling, monitoring
-from vitalpanel.sources.raw import RawTables
+from vitalpanel.sources import lake
+from vitalpanel.sources.raw import RawTables, version
 from vitalpanel.sources.staging import stage
 
 
 def panel_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density panel of a delivery folder, computed from its raw tables once and read
-    back from a staging table in the checkpoint folder."""
-    return stage(gold.panel_plan(RawTables(spark, data_dir)), "panel")
+    """The density panel of a delivery folder, read back from the lake.
+
+    It is computed when no panel is held for the raw tables as they are now, or when that one is from another day.
+    """
+    path = gold.table_path(spark, data_dir, f"gold/report_panels/{dt.date.today()}-{version(spark, data_dir, gold.PANEL_SOURCES)}")
+    if not lake.is_complete(spark, path):
+        lake.write_snapshot(gold.panel_plan(RawTables(spark, data_dir)), path)
+    return lake.read_table(spark, path, schemas.DENSITY_PANEL)
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "train_density_model") -> str:

@@ -61,6 +61,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the table at ``path`` ran to its end."""
+    return table_exists(spark, f"{path}/_SUCCESS")
+
+
 def read_period(spark: SparkSession, path: str, schema: T.StructType, period: str | None = None,
                 period_col: str = PERIOD) -> DataFrame:
     """One period of a period table (the latest when ``period`` is None).

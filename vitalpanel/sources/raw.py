@@ -7,6 +7,8 @@ which delivery of a key wins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +66,14 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A short text that changes when a file of these tables is added, replaced or removed. No file is opened."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, name) for name in names]).select(F.xxhash64("path", "modificationTime", "length").alias("file")))
+    count, mixed, total = files.agg(F.count("*"), F.bit_xor("file"), F.sum(F.pmod("file", F.lit(1_000_000_007)))).first()
+    return f"{count}-{(mixed or 0) % (1 << 64):016x}-{total or 0:x}"
+
+
 class RawTables:
     """Lazy access to the raw tables of one delivery folder."""
 
