@@ -1,5 +1,6 @@
 """Every corpus operator on odd rows, and against brute force, an exact library or a law it must obey."""
 
+import math
 import os
 import random
 import re
@@ -51,6 +52,28 @@ def test_quality_classifier_on_odd_rows(spark, odd_docs):
     assert len(got) == odd_docs.count() and all(0 <= r.score <= 1 for r in got)
 
 
+def test_quality_classifier_without_documents_or_labels(spark, odd_docs, no_docs):
+    assert quality_classifier.score_quality(no_docs, labels(spark)).collect() == []
+    got = quality_classifier.score_quality(odd_docs, labels(spark).limit(0)).collect()
+    assert len(got) == odd_docs.count() and all(abs(r.score - 0.5) < 1e-9 and r.kept for r in got)
+
+
+def test_languages_equal_brute_force(spark, monkeypatch):
+    """Also when a text's cells fall into several blocks and its neighbours into other batches."""
+    draw = random.Random(11)
+    texts = [letters[0] + "".join(draw.choice(letters) for _ in range(draw.randrange(400))) for _ in range(40) for letters in ("abc d", "bcd é", "xyz ж")]
+    docs = spark.createDataFrame([(text, str(i % 3)) for i, text in enumerate(texts)], "text string, lang string")
+    model = language_id.train_language_model(docs)
+    monkeypatch.setattr(language_id, "BLOCK_CELLS", 50)
+    monkeypatch.setattr(language_id, "BATCH_CHARACTERS", 900)
+    languages, chances = language_id.predict_languages(model, [*texts, None, "", "12 3"])
+    for text, language, chance in zip(texts, languages, chances):
+        scores = [model.log_priors[k] + sum(float(model.log_probabilities[b, k]) for b in language_id.character_buckets(text)) for k in range(3)]
+        total = sum(math.exp(score - max(scores)) for score in scores)
+        assert chance == pytest.approx(1 / total) and scores[model.languages.index(language)] == pytest.approx(max(scores))
+    assert list(languages[-3:]) == ["und"] * 3 and not chances[-3:].any()
+
+
 def test_encoding_equals_the_public_library(odd_docs):
     ranks = queries.bpe_ranks()
     known = tiktoken.Encoding("test", pat_str=tokenization.SPLIT_PATTERN, special_tokens={},
@@ -124,6 +147,27 @@ def test_secrets_link_weak_parts_only_near_complementary_ones(spark):
     assert got[3].base == "assign:2:18"
 
 
+def test_secrets_of_other_services_equal_brute_force(spark):
+    """Parts of made-up credentials at random distances; a part counts when one with another role starts close enough."""
+    parts = {"linked_key": ("key", ["aB3" + "xY7z" * 6, "Zz9_" * 16 + "=="]), "linked_endpoint": ("endpoint", ["db.files.windows.net", "mysql://db.example"]),
+             "linked_identifier": ("identifier", ["user: ann", "client_id=77ab"]), "assign": ("key", ["password=abcdefgh"])}
+    draw, texts, wanted = random.Random(2), [], []
+    for _ in range(60):
+        text, placed = "", []
+        for kind in draw.choices(list(parts), k=4):
+            text += " so" * draw.randrange(1, 200) + " "
+            value = draw.choice(parts[kind][1])
+            placed.append((len(text), kind, len(text) + len(value)))
+            text += value
+        open_nothing = {"linked_endpoint", "linked_identifier"}
+        texts.append(text)
+        wanted.append(",".join(f"{kind}:{start}:{end}" for start, kind, end in placed if kind != "assign" and any(
+            abs(start - other) <= secret_scan.SCOPE and parts[kind][0] != parts[role][0] and not {kind, role} <= open_nothing for other, role, _ in placed)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.linked for r in secret_scan.find_secrets(docs).select("doc_id", secret_scan.span_list(F.col("linked")).alias("linked")).collect()}
+    assert [got[i] for i in range(len(texts))] == wanted and any(wanted) and not all(wanted)
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     for count in (3, 40, 41):

@@ -16,6 +16,9 @@ from vitalpanel.sources.staging import stage
 BUCKETS = 1 << 15
 MAX_LANGUAGES = 1_000
 UNDETERMINED = "und"
+#: Texts are scored together up to about this many characters, and in blocks of this many products.
+BATCH_CHARACTERS = 1 << 18
+BLOCK_CELLS = 1 << 20
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _LETTER = regex.compile(r"\p{L}")
 
@@ -68,15 +71,35 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return LanguageModel(languages, np.log(grams / grams.sum(0)).astype(np.float32), np.log(texts / max(texts.sum(), 1)))
 
 
-def predict_language(model: LanguageModel, text: str | None) -> tuple[str, float]:
-    """The likeliest language and its posterior probability; of equals, the first by name."""
-    if not model.languages or not text or not _LETTER.search(text):
-        return UNDETERMINED, 0.0
-    counts = np.bincount(character_buckets(text), minlength=BUCKETS)
-    used = np.flatnonzero(counts)
-    scores = counts[used] @ model.log_probabilities[used] + model.log_priors
-    best = int(scores.argmax())
-    return model.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+def score_texts(model: LanguageModel, texts: list[str]) -> np.ndarray:
+    """Log-probability of every text (rows) under every language (columns).
+
+    The texts' n-gram counts form one sparse matrix, whose cells are multiplied with the model in blocks of bounded size.
+    """
+    grams = [character_buckets(text) for text in texts]
+    rows = np.repeat(np.arange(len(texts), dtype=np.int64), [len(g) for g in grams])
+    cells, counts = np.unique(rows * BUCKETS + np.concatenate(grams), return_counts=True)
+    rows, buckets = np.divmod(cells, BUCKETS)
+    scores = np.tile(model.log_priors, (len(texts), 1))
+    step = max(1, BLOCK_CELLS // len(model.languages))
+    for at in range(0, len(cells), step):
+        block = slice(at, at + step)
+        first = np.flatnonzero(np.diff(rows[block], prepend=-1))
+        scores[rows[block][first]] += np.add.reduceat(counts[block, None] * model.log_probabilities[buckets[block]], first)
+    return scores
+
+
+def predict_languages(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest language of each text and its posterior probability; of equals, the first by name."""
+    languages, chances = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    wanted = [i for i, text in enumerate(texts) if model.languages and text and _LETTER.search(text)]
+    lengths = np.cumsum([len(texts[i]) for i in wanted])
+    for part in np.split(np.array(wanted, np.int64), np.flatnonzero(np.diff(lengths // BATCH_CHARACTERS)) + 1):
+        if len(part):
+            scores = score_texts(model, [texts[i] for i in part])
+            languages[part] = np.array(model.languages, object)[scores.argmax(1)]
+            chances[part] = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
+    return languages, chances
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -90,9 +113,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [predict_language(shared.value, text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([f[0] for f in found], pa.string()),
-                                              pa.array([f[1] for f in found], pa.float64())], names=["row", "lang_pred", "score"])
+            languages, chances = predict_languages(shared.value, batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(languages, pa.string()), pa.array(chances, pa.float64())],
+                                             names=["row", "lang_pred", "score"])
 
     return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double").select(
         "row.*", "lang_pred", "score")

@@ -34,14 +34,16 @@ def word_features(docs: DataFrame, text_col: str) -> DataFrame:
     return hashing.transform(listed.withColumn("words", F.array_append("distinct", variety))).drop("tokens", "distinct", "words")
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPLE) -> LogisticRegressionModel:
+def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPLE) -> LogisticRegressionModel | None:
     """Fit on documents (``id``, ``text``) whose ``id`` is in ``labels`` with ``good``, 0 or 1.
 
-    At most ``sample`` labelled ids are used, chosen by their hash.
+    At most ``sample`` labelled ids are used, chosen by their hash. Without a labelled document there is no model.
     """
     chosen = (labels.where(F.col("id").isNotNull() & F.col("good").isNotNull()).dropDuplicates(["id"])
               .orderBy(F.xxhash64("id"), "id").limit(sample))
     rows = stage(word_features(docs.join(F.broadcast(chosen), "id"), "text").select(F.col("good").cast("double"), "features"), "labelled")
+    if rows.isEmpty():
+        return None
     model = LogisticRegression(labelCol="good", regParam=0.0005, maxIter=40, standardization=False,
                               upperBoundsOnCoefficients=Matrices.dense(1, FEATURES, [0.0] * FEATURES)).fit(rows)
     # A fitted model holds its training summary and with it the session, which cannot always be sent to executors; a loaded one does not.
@@ -79,16 +81,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``good`` is a condition over ``labels``, by default ``quality = 1``. Null and empty texts have no words and are judged by
     the regression's intercept and their path; null hosts and paths form groups of their own; equal rows get equal
-    results. Labels of a single class give every text that class's chance. Without labelled documents there is
-    nothing to learn and an error says so.
+    results. Labels of a single class give every text that class's chance. Without labelled documents nothing is learned:
+    every text gets 0.5 and is kept. No documents give no rows.
     """
     wanted = F.col("quality") == 1 if good is None else good
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                        F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"))
     model = train_classifier(rows.select("id", "text"), labels.select(F.col(label_id_col).alias("id"), wanted.cast("int").alias("good")), sample)
-    judged = model.transform(word_features(rows, "text"))
-    scores = stage(judged.select("id", "host", "path", vector_to_array("probability")[1].alias("chance")), "text-scores")
+    judged = rows.withColumn("chance", F.lit(0.5)) if model is None else model.transform(word_features(rows, "text")).withColumn(
+        "chance", vector_to_array("probability")[1])
+    scores = stage(judged.select("id", "host", "path", "chance"), "text-scores")
     overall = scores.agg(F.avg("chance")).first()[0] or 0.5
     by_host = _shrunk(scores.withColumn("corpus", F.lit(overall)), ["host"], "corpus", "host_share")
     by_path = _shrunk(stage(by_host, "host-shares"), ["host", "path"], "host_share", "path_share")

@@ -2,9 +2,10 @@
 
 Certain findings are assignments to a secret's name, access identifiers and long hexadecimal strings.
 A credential in several parts (an access identifier, a key and the endpoint they open) can have parts
-that prove nothing alone: a bare random-looking string or a service address. Those weak parts are
+that prove nothing alone: a bare random-looking string, a service address or a user's name. Those weak parts are
 joined by interval with all parts in the same scope, a stretch of text, and reported only when one that
-plays another role in a credential (identifier, secret or endpoint) is there too.
+plays another role in a credential (identifier, secret or endpoint) is there too. A name and an address
+alone open nothing and don't count.
 """
 
 from __future__ import annotations
@@ -17,12 +18,17 @@ from vitalpanel.sources.staging import stage
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"(AKIA[A-Z0-9]{12,})"
 HEX = r"([0-9a-f]{32,})"
-BARE_KEY = r"((?<![A-Za-z0-9+/=_.-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_.-]))"
-ENDPOINT = r"((?<![A-Za-z0-9.-])(?:[a-z0-9-]{1,63}\.){1,8}amazonaws\.com)"
+#: A key as services issue them: 24 to 128 characters, mixing digits, capitals and small letters.
+BARE_KEY = (r"((?<![A-Za-z0-9+/=_.-])(?=[A-Za-z0-9+/_-]{0,127}[0-9])(?=[A-Za-z0-9+/_-]{0,127}[A-Z])(?=[A-Za-z0-9+/_-]{0,127}[a-z])"
+            r"[A-Za-z0-9+/_-]{24,128}={0,2}(?![A-Za-z0-9+/=_-]|\.[A-Za-z0-9]))")
+#: Addresses of storage and other cloud services, and of databases and queues.
+ENDPOINT = (r"((?<![A-Za-z0-9.-])(?:[a-z0-9-]{1,63}\.){1,8}(?:(?:amazonaws|googleapis|azure|cloudflarestorage|digitaloceanspaces|backblazeb2"
+            r"|wasabisys|aliyuncs)\.com|windows\.net)(?![A-Za-z0-9-])|(?:postgres|postgresql|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]{1,253})")
+IDENTIFIER = r"""((?<![A-Za-z0-9])(?i:(?:client|tenant|account|key)_?id|user_?name|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,128})"""
 BASE_KINDS = ("assign", "access", "hex")
-KIND_ORDER = {"assign": 0, "access": 1, "hex": 2, "linked_key": 3, "linked_endpoint": 4}
+KIND_ORDER = {"assign": 0, "access": 1, "hex": 2, "linked_key": 3, "linked_endpoint": 4, "linked_identifier": 5}
 #: What each kind is in a credential, in the order of ``KIND_ORDER``.
-ROLES = ("secret", "identifier", "secret", "secret", "endpoint")
+ROLES = ("secret", "identifier", "secret", "secret", "endpoint", "identifier")
 SCOPE = 400
 
 
@@ -62,7 +68,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
         F.array_sort(F.concat(find_all(text, ASSIGN, "assign", 2, 8), find_all(text, ACCESS, "access"),
                               find_all(text, HEX, "hex"))).alias("base"),
-        F.concat(find_all(text, BARE_KEY, "linked_key"), find_all(text, ENDPOINT, "linked_endpoint")).alias("weak"),
+        F.concat(find_all(text, BARE_KEY, "linked_key"), find_all(text, ENDPOINT, "linked_endpoint"),
+                 find_all(text, IDENTIFIER, "linked_identifier")).alias("weak"),
     ), "secret-spans")
     linked = link_parts(spans, scope).groupBy("row").agg(F.array_sort(F.collect_set("part")).alias("linked"))
     return (spans.join(linked, "row", "left")
@@ -84,7 +91,8 @@ def link_parts(spans: DataFrame, scope: int) -> DataFrame:
     others = parts.select("row", F.col("part").alias("other"), F.explode(F.array(*[F.col("bin") + step for step in (-1, 0, 1)])).alias("bin"))
     weak = parts.where(F.col("part.rank") >= KIND_ORDER["linked_key"])
     near = F.abs(F.col("part.start") - F.col("other.start")) <= scope
-    return weak.join(others, ["row", "bin"]).where(near & (role("part") != role("other"))).select("row", "part")
+    telling = F.least("part.rank", "other.rank") < KIND_ORDER["linked_endpoint"]
+    return weak.join(others, ["row", "bin"]).where(near & telling & (role("part") != role("other"))).select("row", "part")
 
 
 def span_list(spans: Column) -> Column:
