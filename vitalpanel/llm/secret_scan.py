@@ -19,12 +19,12 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"(AKIA[A-Z0-9]{12,})"
 HEX = r"([0-9a-f]{32,})"
 #: A key as services issue them: 24 to 128 characters, mixing digits, capitals and small letters.
-BARE_KEY = (r"((?<![A-Za-z0-9+/=_.-])(?=[A-Za-z0-9+/_-]{0,127}[0-9])(?=[A-Za-z0-9+/_-]{0,127}[A-Z])(?=[A-Za-z0-9+/_-]{0,127}[a-z])"
-            r"[A-Za-z0-9+/_-]{24,128}={0,2}(?![A-Za-z0-9+/=_-]|\.[A-Za-z0-9]))")
+BARE_KEY = (r"((?<![A-Za-z0-9+/=_.-])(?=[A-Za-z0-9+/_-]{24})(?=[A-Za-z0-9+/_-]{0,127}[0-9])(?=[A-Za-z0-9+/_-]{0,127}[A-Z])"
+            r"(?=[A-Za-z0-9+/_-]{0,127}[a-z])[A-Za-z0-9+/_-]{24,128}={0,2}(?![A-Za-z0-9+/=_-]|\.[A-Za-z0-9]))")
 #: Addresses of storage and other cloud services, and of databases and queues.
-ENDPOINT = (r"((?<![A-Za-z0-9.-])(?:[a-z0-9-]{1,63}\.){1,8}(?:(?:amazonaws|googleapis|azure|cloudflarestorage|digitaloceanspaces|backblazeb2"
-            r"|wasabisys|aliyuncs)\.com|windows\.net)(?![A-Za-z0-9-])|(?:postgres|postgresql|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]{1,253})")
-IDENTIFIER = r"""((?<![A-Za-z0-9])(?i:(?:client|tenant|account|key)_?id|user_?name|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,128})"""
+ENDPOINT = (r"((?<![A-Za-z0-9.-])(?:(?:[a-z0-9-]{1,63}+\.){1,8}(?:(?:amazonaws|googleapis|azure|cloudflarestorage|digitaloceanspaces|backblazeb2"
+            r"|wasabisys|aliyuncs)\.com|windows\.net)(?![A-Za-z0-9-])|(?:postgres|postgresql|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]{1,253}))")
+IDENTIFIER = r"""((?=[ctakulCTAKUL])(?<![A-Za-z0-9])(?i:(?:client|tenant|account|key)_?id|user_?name|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,128})"""
 BASE_KINDS = ("assign", "access", "hex")
 KIND_ORDER = {"assign": 0, "access": 1, "hex": 2, "linked_key": 3, "linked_endpoint": 4, "linked_identifier": 5}
 #: What each kind is in a credential, in the order of ``KIND_ORDER``.
