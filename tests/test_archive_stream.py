@@ -62,3 +62,15 @@ def test_delivery_table_lands_the_newest_copy_of_every_file(spark, data_root, tm
                 assert got == wanted and got
     finally:
         spark.conf.unset("spark.vitalpanel.lake")
+
+
+def test_delivery_table_may_be_a_folder_of_files(spark, tmp_path):
+    rows = [(name, "202501", dt.datetime(2025, 2, day), packed(a_csv=name.encode(), **{f"{name}_csv": b"own"})) for day, name in ((5, "v1"), (6, "v2"))]
+    (spark.createDataFrame(rows, "NO_ARQUIVO string, COMPETENCIA string, DT_ENTREGA timestamp, CONTEUDO binary")
+     .repartition(2).write.parquet(f"{tmp_path}/raw/entrega_mensal.parquet"))
+    spark.conf.set("spark.vitalpanel.lake", f"{tmp_path}/lake")
+    try:
+        got = {(r.file_name, r.NO_ARQUIVO) for r in archives.stream_archives(spark, f"{tmp_path}/raw").collect()}
+    finally:
+        spark.conf.unset("spark.vitalpanel.lake")
+    assert got == {("a.csv", "v2"), ("v1.csv", "v1"), ("v2.csv", "v2")}

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vitalpanel.plans.gold import table_path
 from vitalpanel.sources import lake
+from vitalpanel.sources.raw import stream_source
 from vitalpanel.sources.staging import stage, staging_scope
 
 KEY = ["YYYYMM", "file_name"]
@@ -106,6 +107,6 @@ def archive_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet"
 def stream_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivery table's archives; returns the files in place and the archive that each came from."""
     files = table_path(spark, data_dir, "stream/files")
-    land_archives(archive_stream(spark, data_dir, "entrega_mensal.parquet"), files, table_path(spark, data_dir, "stream/unreadable_archives"),
+    land_archives(archive_stream(spark, stream_source(data_dir, "entrega_mensal"), "*"), files, table_path(spark, data_dir, "stream/unreadable_archives"),
                   table_path(spark, data_dir, "stream/_checkpoints/archives"))
     return landed_files(spark, files).select(*KEY, "NO_ARQUIVO", "DT_ENTREGA", "n_bytes", "sha256")
