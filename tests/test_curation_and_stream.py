@@ -121,3 +121,22 @@ def test_streams_equal_batch_after_restart(spark, data_root):
     batch_panel = gold.panel_plan(raw).drop("DATA_INGESTAO")
     streamed_panel = spark.read.parquet(panel_path).select(*batch_panel.columns)
     assert streamed_panel.exceptAll(batch_panel).count() == 0 and batch_panel.exceptAll(streamed_panel).count() == 0
+
+
+@pytest.fixture
+def folder_tables(spark, month, tmp_path):
+    """The made-up month as raw tables that are folders of several files, with a lake of their own."""
+    population = _df(spark, [("350010", "ALFA", "35", "SP", "SE", "3500101", "50000"), ("350020", "BETA", "35", "SP", "SE", "3500202", "20000")],
+                     ["CO_MUNICIPIO", "NO_MUNICIPIO", "CO_UF", "NO_UF", "NO_REGIAO", "CO_MUNICIPIO_COMPLETO", "POP_2024"])
+    names = ["estabelecimento", "municipio", "atividade_profissional", "profissional", "carga_horaria", "populacao_anual"]
+    for name, table in zip(names, [*month, population]):
+        table.repartition(2).write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    spark.conf.set("spark.vitalpanel.lake", f"{tmp_path}/lake")
+    yield f"{tmp_path}/raw"
+    spark.conf.unset("spark.vitalpanel.lake")
+
+
+def test_assignment_stream_over_a_folder_of_files(spark, folder_tables):
+    batch = gold.assignments_plan(gold.RawTables(spark, folder_tables)).drop("DATA_INGESTAO")
+    streamed = streaming.stream_assignments(spark, folder_tables).select(*batch.columns)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect())) != []
