@@ -140,3 +140,9 @@ def test_assignment_stream_over_a_folder_of_files(spark, folder_tables):
     batch = gold.assignments_plan(gold.RawTables(spark, folder_tables)).drop("DATA_INGESTAO")
     streamed = streaming.stream_assignments(spark, folder_tables).select(*batch.columns)
     assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect())) != []
+
+
+def test_panel_stream_over_a_folder_of_files(spark, folder_tables):
+    batch = gold.panel_plan(gold.RawTables(spark, folder_tables)).drop("DATA_INGESTAO")
+    streamed = streaming.stream_density_panel(spark, folder_tables).select(*batch.columns)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect())) != []
