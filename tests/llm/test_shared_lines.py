@@ -19,3 +19,11 @@ def test_all_but_copies_lose_shared_lines(spark):
     texts = {row.doc_id: (row.text, row.lines_removed) for row in cleaned.collect()}
     for doc_id, text, _ in rows:
         assert texts[doc_id] == ((text.split("\n")[-1], 10) if doc_id >= 200 else (text, 0))
+
+
+def test_marked_documents_are_joined_alike_at_every_size(spark, capsys):
+    """The marks of a small table are joined as those of a large one are, not sent whole to every executor."""
+    docs = spark.createDataFrame([(i, "a line on every site", f"site{i}") for i in range(12)], "doc_id long, text string, source string")
+    remove_boilerplate(docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
